@@ -71,7 +71,7 @@ def route_by_type(events: DataFrame) -> DataFrame:
 
 def utc_wall_time(ts: Column) -> Column:
     """A TIMESTAMP as its UTC wall time (timestamp_ntz), whatever the session zone."""
-    return F.convert_timezone(F.lit("UTC"), ts)
+    return F.convert_timezone(None, F.lit("UTC"), ts)
 
 
 def publish_timestamp(messages: DataFrame, clock: Column | None = None) -> DataFrame:

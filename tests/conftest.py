@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -51,6 +52,8 @@ def duck(sf_dir):
 
 
 def normalise(value, digits=9):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
