@@ -8,18 +8,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              partition_by: list[str] | None = None) -> str:
     """Write a headered CSV folder (no index column); NULL is an empty field.
 
     ``single_file`` coalesces to one part file and is meant for small results
     such as the decision table; large outputs keep their partitioning.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    (writer
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path
 
