@@ -106,3 +106,26 @@ def ontime_cell(spark: SparkSession, sf_dir: str, d0: float = 500.0, d1: float =
     rows = dec.decision_rows(tables.flights(spark, sf_dir), tables.traindays(spark, sf_dir))
     return dec.ontime_cell(rows, d0, d1, l0, l1)
 
+
+
+def apply_decision_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the exact decision table, then decide for every departed flight."""
+    from flightlab.operators.decision_apply import apply_decision_table as apply_table
+
+    built = _build(spark, sf_dir)
+    return apply_table(tables.flights(spark, sf_dir), built.table, built.edges)
+
+
+APPLY_DECISION_TABLE_SQL = DECISION_TABLE_SQL + """,
+best AS (SELECT dist_thresh, delay_thresh FROM scored WHERE rk = 1),
+binned AS (
+  SELECT f.flight_id, f.distance, f.dep_delay,
+         (SELECT max(lo) FROM bins WHERE f.distance >= bins.lo AND f.distance < bins.hi) AS bin
+  FROM flights f WHERE f.dep_delay IS NOT NULL
+)
+SELECT b.flight_id, b.distance, b.dep_delay, CAST(best.dist_thresh AS DOUBLE) AS dist_thresh,
+       CAST(best.delay_thresh AS DOUBLE) AS delay_thresh,
+       CASE WHEN best.delay_thresh IS NULL THEN NULL WHEN b.dep_delay > best.delay_thresh THEN 'cancel' ELSE 'go' END
+         AS decision
+FROM binned b LEFT JOIN best ON b.bin = best.dist_thresh
+"""

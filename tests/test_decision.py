@@ -13,3 +13,24 @@ def test_grid_and_scores(spark, sf_dir, duck):
 
 def test_ontime_cell(spark, sf_dir, duck):
     assert_same_rows(plan.ontime_cell(spark, sf_dir), duck, plan.ONTIME_CELL_SQL)
+
+
+def test_apply_decision_table(spark, sf_dir, duck):
+    assert_same_rows(plan.apply_decision_table(spark, sf_dir), duck, plan.APPLY_DECISION_TABLE_SQL)
+
+
+def test_approx_edges_within_rank_error(spark, sf_dir, duck):
+    from flightlab.operators import decision as dec
+    from flightlab import tables
+    built = dec.build_decision_table(tables.flights(spark, sf_dir), tables.traindays(spark, sf_dir),
+                                     approximate=True)
+    n = duck.execute("SELECT count(*) FROM flights f JOIN traindays t ON f.fl_date = t.fl_date "
+                     "WHERE t.is_train_day AND dep_delay IS NOT NULL").fetchall()[0][0]
+    for p, e in zip(dec.DISTANCE_PROBS, built.edges):
+        below, at_most = duck.execute(
+            "SELECT count(*) FILTER (WHERE distance < ?), count(*) FILTER (WHERE distance <= ?) "
+            "FROM flights f JOIN traindays t ON f.fl_date = t.fl_date "
+            "WHERE t.is_train_day AND dep_delay IS NOT NULL", [e, e]).fetchall()[0]
+        assert below + 1 - 0.02 * n <= p * n + 1e-9 or p == 0.0
+        assert at_most + 0.02 * n >= p * n - 1e-9
+    assert built.edges == sorted(built.edges)
