@@ -177,6 +177,9 @@ def batch_dict(pdf: pd.DataFrame) -> dict:
 
 def score_column(net: Network):
     """A pandas UDF giving the on-time probability of the six input columns (NULL when a numeric is missing)."""
+    from flightlab.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
     model_json = net.to_json()
 
     @F.pandas_udf("double")
@@ -284,8 +287,9 @@ def train_network(train: DataFrame, validation: DataFrame, spec: NetworkSpec, cf
     unique ``row_key``.  Returns the final network and one history dict per
     completed epoch.
     """
-    from flightlab.session import cut_lineage
+    from flightlab.session import cut_lineage, ship_package
 
+    ship_package(train.sparkSession)
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in ["dep_delay", "distance", "taxi_out"]],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in ["dep_delay", "distance", "taxi_out"]],
                       F.count(F.lit(1)).alias("n")).first()

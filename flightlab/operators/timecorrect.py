@@ -118,14 +118,16 @@ LOOKUP_COLUMNS = ["origin_lat", "origin_lng", "origin_zone", "dest_lat", "dest_l
 
 
 def timezone_correct(flights: DataFrame, dimension: DataFrame, dst: str = "midnight",
-                     rollover: bool = True) -> tuple[DataFrame, DataFrame]:
+                     rollover: bool = True, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Return (corrected flights, rejects with flight_id and reject_reason).
 
     Corrected rows keep every input column (clock fields now UTC timestamps)
-    plus dep_airport_tzoffset and arr_airport_tzoffset.
+    plus dep_airport_tzoffset and arr_airport_tzoffset; rejects carry the
+    ``keep`` columns (such as a line id) ahead of flight_id and reject_reason.
     """
     tagged = tag_rejects(airport_lookup_join(flights, dimension))
-    rejects = tagged.where(F.col("reject_reason").isNotNull()).select("flight_id", "reject_reason")
+    rejects = tagged.where(F.col("reject_reason").isNotNull()).select(*(keep or []), "flight_id",
+                                                                         "reject_reason")
     good = convert_clocks(tagged.where(F.col("reject_reason").isNull()), dst)
     if rollover:
         good = apply_rollover(good)

@@ -32,7 +32,8 @@ def build_session(app_name: str = "flightlab", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if shuffle_partitions:
@@ -87,3 +88,33 @@ def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, mapInPandas, applyInPandas).
+
+    The package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``; clusters that install the package on
+    every executor can skip this.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "flightlab.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("flightlab", os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlab.session import ship_package
+
 LINE_SCHEMA = ("archive_id long, archive_year int, archive_month int, member_name string, "
                "line_no long, line string, error string")
 CHUNK_LINES = 50_000
@@ -97,6 +99,7 @@ def _extract(batches):
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every member line of every archive, plus one row with ``error`` set per unreadable archive."""
+    ship_package(archives.sparkSession)
     n = max(1, archives.select("archive_id").distinct().count())
     one_per_task = archives.select("archive_id", "archive_year", "archive_month", "content") \
         .repartition(n, "archive_id")
@@ -189,6 +192,7 @@ def archive_fetch(requests: DataFrame, landing: str) -> DataFrame:
     failed or repeated download never leaves a partial archive behind.
     The landing folder must be visible to every executor.
     """
+    ship_package(requests.sparkSession)
     os.makedirs(landing, exist_ok=True)
     n = max(1, requests.count())
     return requests.repartition(n).mapInPandas(

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from flightlab.tables import AIRPORT_COLUMNS
 
 
+# The CSV parser returns this for an empty unquoted field and "" for a quoted
+# empty one, so the two stay apart: the first becomes NULL, the second ''.
+UNQUOTED_EMPTY = "\u0000"
+
+
 def _reader(spark: SparkSession):
     return (spark.read.option("header", True)
             .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", "")
+            .option("nullValue", UNQUOTED_EMPTY)
+            .option("emptyValue", "")
             .option("mode", "PERMISSIVE"))
 
 
