@@ -87,16 +87,33 @@ def tag_rejects(looked_up: DataFrame) -> DataFrame:
     return looked_up.withColumn("reject_reason", reason)
 
 
+MIDNIGHT_COLUMNS = {"origin": "_origin_utc_midnight", "dest": "_dest_utc_midnight"}
+
+
 def convert_clocks(df: DataFrame, dst: str = "midnight") -> DataFrame:
-    """Replace the six hhmm fields by UTC timestamp_ntz values (no rollover yet)."""
+    """Replace the six hhmm fields by UTC timestamp_ntz values (no rollover yet).
+
+    The UTC instant of local midnight is computed once per row and side; each
+    clock value is then that instant plus its minutes, so the zone rules are
+    consulted twice per flight rather than once per field.
+    """
     origin_zone = _real_zone("origin_zone")
     dest_zone = _real_zone("dest_zone")
+    midnight = clock.local_midnight("fl_date")
+    df = df.withColumns({
+        MIDNIGHT_COLUMNS["origin"]: F.when(origin_zone.isNotNull(), clock.utc_of_local(origin_zone, midnight)),
+        MIDNIGHT_COLUMNS["dest"]: F.when(dest_zone.isNotNull(), clock.utc_of_local(dest_zone, midnight)),
+        **{f"_min_{f}": clock.hhmm_minutes(f) for f in CLOCK_FIELDS}})
     conv = {}
-    for f in ORIGIN_CLOCKS:
-        conv[f] = clock.to_utc("fl_date", clock.hhmm_minutes(f), origin_zone, dst)
-    for f in DEST_CLOCKS:
-        conv[f] = clock.to_utc("fl_date", clock.hhmm_minutes(f), dest_zone, dst)
-    return df.withColumns(conv)
+    for side, fields, zone in (("origin", ORIGIN_CLOCKS, origin_zone), ("dest", DEST_CLOCKS, dest_zone)):
+        for f in fields:
+            minutes = F.col(f"_min_{f}")
+            if dst == "midnight":
+                value = clock.add_minutes(F.col(MIDNIGHT_COLUMNS[side]), minutes)
+            else:
+                value = clock.to_utc("fl_date", minutes, zone, dst)
+            conv[f] = F.when(F.col(MIDNIGHT_COLUMNS[side]).isNotNull() & minutes.isNotNull(), value)
+    return df.withColumns(conv).drop(*[f"_min_{f}" for f in CLOCK_FIELDS])
 
 
 def apply_rollover(df: DataFrame) -> DataFrame:
@@ -106,15 +123,18 @@ def apply_rollover(df: DataFrame) -> DataFrame:
 
 def add_offsets(df: DataFrame) -> DataFrame:
     """Zone offsets in seconds at local midnight; 0 when wheels_off / arr_time is missing."""
-    dep = F.when(F.col("wheels_off").isNotNull(),
-                 clock.utc_offset_seconds("fl_date", _real_zone("origin_zone"))).otherwise(F.lit(0.0))
-    arr = F.when(F.col("arr_time").isNotNull(),
-                 clock.utc_offset_seconds("fl_date", _real_zone("dest_zone"))).otherwise(F.lit(0.0))
+    midnight = clock.local_midnight("fl_date")
+
+    def offset(side):
+        return F.timestamp_diff("SECOND", F.col(MIDNIGHT_COLUMNS[side]), midnight).cast("double")
+    dep = F.when(F.col("wheels_off").isNotNull(), offset("origin"))
+    arr = F.when(F.col("arr_time").isNotNull(), offset("dest"))
     return df.withColumns({"dep_airport_tzoffset": F.coalesce(dep, F.lit(0.0)),
                            "arr_airport_tzoffset": F.coalesce(arr, F.lit(0.0))})
 
 
-LOOKUP_COLUMNS = ["origin_lat", "origin_lng", "origin_zone", "dest_lat", "dest_lng", "dest_zone"]
+LOOKUP_COLUMNS = ["origin_lat", "origin_lng", "origin_zone", "dest_lat", "dest_lng", "dest_zone",
+                  *MIDNIGHT_COLUMNS.values()]
 
 
 def timezone_correct(flights: DataFrame, dimension: DataFrame, dst: str = "midnight",

@@ -10,7 +10,7 @@ from flightlab.functions import clock
 from flightlab.functions.casts import text_to_double
 from flightlab.operators import airports as ap
 from flightlab.operators import timecorrect as tc
-from flightlab.session import sized_broadcast
+from flightlab.session import cut_lineage, ensure_parallelism, sized_broadcast
 from flightlab.tables import CLOCK_FIELDS
 
 # Even-odd point-in-polygon test in DuckDB: zone per parsed airport point.
@@ -102,7 +102,8 @@ REJECT_MALFORMED_SQL = "SELECT flight_id, archive_year, archive_month, field, va
 
 
 def _airport_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir))
+    """The airport dimension, materialised once in the checkpoint folder (a few thousand rows at most)."""
+    return cut_lineage(ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir)))
 
 
 def us_airports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def timezone_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def airport_timezones(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _airport_dimension(spark, sf_dir)
+    return ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir))
 
 
 def airport_lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -181,8 +182,8 @@ CORRECTED_COLUMNS = [
 
 
 def corrected_flights(spark: SparkSession, sf_dir: str, rollover: bool = True):
-    return tc.timezone_correct(tables.flights(spark, sf_dir), _airport_dimension(spark, sf_dir),
-                               rollover=rollover)
+    flights = ensure_parallelism(tables.flights(spark, sf_dir))
+    return tc.timezone_correct(flights, _airport_dimension(spark, sf_dir), rollover=rollover)
 
 
 def timezone_correct(spark: SparkSession, sf_dir: str) -> DataFrame:

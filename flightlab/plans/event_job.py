@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightlab.operators import airports as ap
 from flightlab.operators import events as ev
 from flightlab.operators import timecorrect as tc
+from flightlab.session import cut_lineage, ensure_parallelism
 from flightlab.sources import jsonl
 from flightlab.sources.csvfiles import read_airport_csv
 from flightlab.sources.sinks import write_json_lines
@@ -24,12 +25,12 @@ BATCH_EVENT_COLUMNS = [
 
 
 def airport_dimension_from_csv(spark: SparkSession, airports_csv: str, polygons: DataFrame) -> DataFrame:
-    return ap.airport_timezones(read_airport_csv(spark, airports_csv), polygons)
+    return cut_lineage(ap.airport_timezones(read_airport_csv(spark, airports_csv), polygons))
 
 
 def events_from_lines(lines: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(events with line_id, rejected flights, quarantined lines) from JSON-line records."""
-    records, quarantine = jsonl.jsonl_scan(lines)
+    records, quarantine = jsonl.jsonl_scan(ensure_parallelism(lines))
     good, rejects = tc.timezone_correct(records, dimension, keep=["line_id"])
     return ev.flight_events(good), rejects, quarantine
 

@@ -118,3 +118,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("flightlab", os.path.relpath(full, package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores before CPU-heavy row work.
+
+    A small input stored as one file with one row group is scanned by a single
+    task; a round-robin repartition lets every core take part.  Large inputs
+    already have more scan partitions than cores, and are returned unchanged,
+    so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
