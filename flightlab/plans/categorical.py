@@ -316,3 +316,12 @@ def metrics_json_sink(spark: SparkSession, sf_dir: str, out_path: str | None = N
         write_json_document(spark, doc, f"{out_path}/{name}")
     return spark.createDataFrame([(k, json.dumps(v, sort_keys=True)) for k, v in docs.items()],
                                  "name string, json string")
+
+
+def learning_curves(spark: SparkSession, sf_dir: str, simple: bool = True, develop: bool = True) -> DataFrame:
+    """A training run's history in long form: (epoch, metric, split, value) for train-vs-validation charts."""
+    history = training_history(spark, sf_dir, simple, develop)
+    items = [F.struct(F.lit(m).alias("metric"), F.lit(split).alias("split"), F.col(col).alias("value"))
+             for m in ["loss", "accuracy", "rmse"]
+             for split, col in [("train", m), ("validation", f"val_{m}")]]
+    return history.select("epoch", F.inline(F.array(*items)))

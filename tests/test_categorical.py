@@ -166,3 +166,10 @@ def test_score_column_handles_missing(spark):
                                              "distance": [300.0, 400.0]}))
     got = [r[0] for r in df.select(nw.score_column(net)).collect()]
     assert got[0] is not None and got[1] is None
+
+
+def test_learning_curves_long_form(spark, sf_dir):
+    rows = plan.learning_curves(spark, sf_dir).collect()
+    assert len(rows) == 2 * 3 * 2
+    assert {(r.metric, r.split) for r in rows} == {(m, s) for m in ("loss", "accuracy", "rmse")
+                                                  for s in ("train", "validation")}
