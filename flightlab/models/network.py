@@ -296,7 +296,9 @@ def train_network(train: DataFrame, validation: DataFrame, spec: NetworkSpec, cf
     net = Network.initial(spec, cfg.seed)
     net.num_mean = np.array([stats[f"m_{c}"] or 0.0 for c in ["dep_delay", "distance", "taxi_out"]])
     net.num_std = np.array([(stats[f"s_{c}"] or 1.0) or 1.0 for c in ["dep_delay", "distance", "taxi_out"]])
-    sharded = cut_lineage(shard_rows(train.select(*INPUT_COLUMNS, "label", "row_key"), cfg.shards, cfg.seed))
+    # Partitioned by shard before the checkpoint, so the per-epoch grouping needs no shuffle.
+    sharded = cut_lineage(shard_rows(train.select(*INPUT_COLUMNS, "label", "row_key"), cfg.shards, cfg.seed)
+                          .repartition(cfg.shards, "shard"))
     steps_per_shard = max(1, math.ceil(cfg.steps_per_epoch / cfg.shards))
     adam = {"m": None, "v": None, "t": 0}
     history = []

@@ -30,21 +30,19 @@ def exact_quantiles_from_histogram(hist: DataFrame, value: str, count: str,
     spark = hist.sparkSession
     if partitions is None:
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (hist.select(F.col(value).alias("v"), F.col(count).cast("long").alias("c"))
-              .where(F.col("v").isNotNull())
-              .repartitionByRange(partitions, "v")
-              .withColumn("pid", F.spark_partition_id()))
+    values = (hist.select(F.col(value).alias("v"), F.col(count).cast("long").alias("c"))
+              .where(F.col("v").isNotNull()))
+    n = values.agg(F.sum("c")).first()[0]
+    if not n:
+        return [None for _ in probs]
+    ranged = values.repartitionByRange(partitions, "v").withColumn("pid", F.spark_partition_id())
     within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("cum_in", F.sum("c").over(within))
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("part_n"))
+    # One row per range partition: the count of all rows in earlier partitions.
     before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("off"),
-                            "part_n")
+    offsets = totals.select("pid", F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("off"))
     cum = ranged.join(F.broadcast(offsets), "pid").withColumn("cum", F.col("cum_in") + F.col("off"))
-    # N comes from the per-partition totals, one row per range partition.
-    n = offsets.agg(F.sum("part_n")).first()[0]
-    if not n:
-        return [None for _ in probs]
     aggs = []
     for i, p in enumerate(probs):
         fr = _as_fraction(p)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +45,36 @@ def run_event_batch(spark: SparkSession, airports_csv: str, polygons: DataFrame,
                     out_path: str) -> DataFrame:
     """Write events, rejected flights and quarantined lines below ``out_path``; return the events."""
     dim = airport_dimension_from_csv(spark, airports_csv, polygons)
-    events, rejects, quarantine = events_from_lines(lines, dim)
-    write_json_lines(event_json(events), out_path + "/events")
-    rejects.write.mode("overwrite").json(out_path + "/rejected")
-    quarantine.write.mode("overwrite").json(out_path + "/quarantine")
-    return events.select(*BATCH_EVENT_COLUMNS)
+    lines = ensure_parallelism(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        events, rejects, quarantine = events_from_lines(lines, dim)
+        write_json_lines(event_json(events), out_path + "/events")
+        rejects.write.mode("overwrite").json(out_path + "/rejected")
+        quarantine.write.mode("overwrite").json(out_path + "/quarantine")
+    finally:
+        lines.unpersist()
+    return read_events(spark, out_path)
+
+
+EVENT_JSON_SCHEMA = (
+    "LINE_ID bigint, FLIGHT_ID bigint, EVENT_TYPE string, EVENT_TIME string, FL_DATE string, CARRIER string, "
+    "FL_NUM int, ORIGIN_AIRPORT_SEQ_ID string, ORIGIN string, DEST_AIRPORT_SEQ_ID string, DEST string, "
+    "CRS_DEP_TIME string, DEP_TIME string, DEP_DELAY double, TAXI_OUT double, WHEELS_OFF string, "
+    "WHEELS_ON string, TAXI_IN double, CRS_ARR_TIME string, ARR_TIME string, ARR_DELAY double, "
+    "CANCELLED int, DIVERTED int, DISTANCE double, DEP_AIRPORT_TZOFFSET double, ARR_AIRPORT_TZOFFSET double")
+
+TIMESTAMP_FIELDS = ["event_time", "crs_dep_time", "dep_time", "wheels_off", "wheels_on", "crs_arr_time", "arr_time"]
+
+
+def read_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """Events written as JSON lines below ``out_path``/events, typed back to the job's columns."""
+    raw = spark.read.schema(EVENT_JSON_SCHEMA).json(f"{out_path}/events")
+    cols = []
+    for c in BATCH_EVENT_COLUMNS:
+        src = F.col(c.upper())
+        if c in TIMESTAMP_FIELDS:
+            src = src.try_cast("timestamp_ntz")
+        elif c == "fl_date":
+            src = src.try_cast("date")
+        cols.append(src.alias(c))
+    return raw.select(*cols)

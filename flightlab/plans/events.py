@@ -90,7 +90,7 @@ def route_by_type(spark: SparkSession, sf_dir: str, out_path: str | None = None)
     routed = ev.route_by_type(flight_events(spark, sf_dir))
     out_path = out_path or scratch_path(spark, "topics")
     routed.write.mode("overwrite").partitionBy("topic").text(out_path)
-    return routed
+    return spark.read.text(out_path).select("topic", "value")
 
 
 def publish_timestamp(spark: SparkSession, sf_dir: str) -> DataFrame:

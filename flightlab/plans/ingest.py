@@ -46,10 +46,8 @@ def monthly_ingest(spark: SparkSession, sf_dir: str, table_path: str | None = No
 def latest_flight_records(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
     """Current row per flight; the result is also upserted into a current table folder."""
     flights = tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)
-    latest = records.latest_records(flights)
     table_path = table_path or scratch_path(spark, "flights-current")
-    latest.write.mode("overwrite").parquet(table_path + "/v1")
-    current = spark.read.parquet(table_path + "/v1")
+    current = spark.createDataFrame([], flights.schema)
     merged = records.upsert_latest(current, flights)
-    merged.write.mode("overwrite").parquet(table_path + "/v2")
-    return spark.read.parquet(table_path + "/v2")
+    merged.write.mode("overwrite").parquet(table_path + "/v1")
+    return spark.read.parquet(table_path + "/v1")

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor loss re-reads the checkpoint instead of recomputing the scan.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint would otherwise compute the plan twice.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

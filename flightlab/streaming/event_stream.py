@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.plans.event_job import BATCH_EVENT_COLUMNS, event_json, events_from_lines
+from flightlab.plans.event_job import event_json, events_from_lines
+from flightlab.plans.event_job import read_events as read_batch_events
 from flightlab.sources.sinks import write_json_lines
 
 
@@ -40,19 +41,6 @@ def start_event_stream(lines: DataFrame, dimension: DataFrame, out_path: str, ch
     return writer.start()
 
 
-EVENT_JSON_SCHEMA = (
-    "LINE_ID bigint, FLIGHT_ID bigint, EVENT_TYPE string, EVENT_TIME string, FL_DATE string, CARRIER string, "
-    "FL_NUM int, ORIGIN_AIRPORT_SEQ_ID string, ORIGIN string, DEST_AIRPORT_SEQ_ID string, DEST string, "
-    "CRS_DEP_TIME string, DEP_TIME string, DEP_DELAY double, TAXI_OUT double, WHEELS_OFF string, "
-    "WHEELS_ON string, TAXI_IN double, CRS_ARR_TIME string, ARR_TIME string, ARR_DELAY double, "
-    "CANCELLED int, DIVERTED int, DISTANCE double, DEP_AIRPORT_TZOFFSET double, ARR_AIRPORT_TZOFFSET double")
-
-
 def read_events(spark, out_path: str) -> DataFrame:
-    """The events written by the stream, typed back to the batch job's columns."""
-    raw = spark.read.schema(EVENT_JSON_SCHEMA + ", batch long").json(f"{out_path}/events")
-    ts = {c: F.col(c.upper()).try_cast("timestamp_ntz") for c in
-          ["event_time", "crs_dep_time", "dep_time", "wheels_off", "wheels_on", "crs_arr_time", "arr_time"]}
-    typed = raw.select(*[F.col(c.upper()).alias(c) for c in BATCH_EVENT_COLUMNS if c not in ts and c != "fl_date"],
-                       *[v.alias(k) for k, v in ts.items()], F.col("FL_DATE").try_cast("date").alias("fl_date"))
-    return typed.select(*BATCH_EVENT_COLUMNS)
+    """The events written by the stream (all batches), typed back to the batch job's columns."""
+    return read_batch_events(spark, out_path)
