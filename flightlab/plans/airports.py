@@ -268,3 +268,42 @@ FROM rolled
 TIMEZONE_REJECTS_SQL = TIMEZONE_CORRECT_SQL.split("\nconv AS (")[0].rstrip().rstrip(",") + """
 SELECT flight_id, reject_reason FROM tagged WHERE reject_reason IS NOT NULL
 """
+
+
+_DIM_SQL = "WITH dim AS (" + AIRPORT_TIMEZONES_SQL + ")"
+
+AIRPORT_LOOKUP_JOIN_SQL = _DIM_SQL + """
+SELECT f.flight_id, f.origin_airport_seq_id, f.dest_airport_seq_id, o.latitude AS origin_lat,
+       o.longitude AS origin_lng, o.zone AS origin_zone, d.latitude AS dest_lat, d.longitude AS dest_lng,
+       d.zone AS dest_zone,
+       CASE WHEN o.airport_seq_id IS NULL OR d.airport_seq_id IS NULL THEN 'unknown airport' END AS reject_reason
+FROM flights f LEFT JOIN dim o ON f.origin_airport_seq_id = o.airport_seq_id
+               LEFT JOIN dim d ON f.dest_airport_seq_id = d.airport_seq_id
+"""
+
+LOCAL_TO_UTC_SQL = _DIM_SQL + """
+SELECT flight_id, zone, """ + _duck_utc("crs_dep_time", "zone") + """ AS crs_dep_utc,
+       """ + _duck_utc("dep_time", "zone") + """ AS dep_utc
+FROM flights f JOIN dim ON f.origin_airport_seq_id = dim.airport_seq_id
+WHERE dim.zone IS NOT NULL AND dim.zone <> 'N/A'
+"""
+
+UTC_OFFSET_SQL = _DIM_SQL + """,
+pairs AS (
+  SELECT DISTINCT dim.zone, e.fl_date FROM (
+    SELECT fl_date, origin_airport_seq_id AS id FROM flights
+    UNION ALL SELECT fl_date, dest_airport_seq_id FROM flights) e
+  JOIN dim ON e.id = dim.airport_seq_id WHERE dim.zone IS NOT NULL AND dim.zone <> 'N/A'
+)
+SELECT zone, fl_date, """ + _duck_offset("zone") + """ AS offset_seconds FROM pairs
+"""
+
+OVERNIGHT_ROLLOVER_SQL = TIMEZONE_CORRECT_SQL.split("\nrolled AS (")[0].rstrip().rstrip(",") + """
+SELECT flight_id, dep_time, """ + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL AND dep_time IS NOT NULL AND {c} < dep_time THEN {c} + INTERVAL 24 HOUR "
+    f"ELSE {c} END AS {c}" for c in ["wheels_off", "wheels_on", "crs_arr_time", "arr_time"]) + """,
+       CAST(""" + " + ".join(
+    f"CASE WHEN {c} IS NOT NULL AND dep_time IS NOT NULL AND {c} < dep_time THEN 1 ELSE 0 END"
+    for c in ["wheels_off", "wheels_on", "crs_arr_time", "arr_time"]) + """ AS INTEGER) AS n_rolled
+FROM conv
+"""

@@ -27,3 +27,35 @@ def test_parse_and_reject(spark, sf_dir, duck):
 def test_timezone_correct(spark, sf_dir, duck):
     assert_same_rows(plan.timezone_correct(spark, sf_dir), duck, plan.TIMEZONE_CORRECT_SQL)
     assert_same_rows(plan.timezone_rejects(spark, sf_dir), duck, plan.TIMEZONE_REJECTS_SQL)
+
+
+def test_lookup_local_offsets_rollover(spark, sf_dir, duck):
+    assert_same_rows(plan.airport_lookup_join(spark, sf_dir), duck, plan.AIRPORT_LOOKUP_JOIN_SQL)
+    assert_same_rows(plan.local_to_utc(spark, sf_dir), duck, plan.LOCAL_TO_UTC_SQL)
+    assert_same_rows(plan.utc_offset(spark, sf_dir), duck, plan.UTC_OFFSET_SQL)
+    assert_same_rows(plan.overnight_rollover(spark, sf_dir), duck, plan.OVERNIGHT_ROLLOVER_SQL)
+
+
+def test_clock_edge_cases(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from flightlab.functions import clock
+    # made-up flight dates and clock values around daylight-saving switches
+    rows = [("2015-01-15", "0830", "America/New_York"), ("2015-07-15", "0830", "America/New_York"),
+            ("2015-01-15", "2400", "America/Los_Angeles"), ("2015-03-08", "1200", "America/New_York"),
+            ("2015-11-01", "1200", "America/New_York")]
+    df = spark.createDataFrame(rows, "d string, t string, z string").withColumn("d", F.col("d").cast("date"))
+    out = df.select(
+        clock.to_utc("d", clock.hhmm_minutes("t"), F.col("z"), "midnight").alias("mid"),
+        clock.to_utc("d", clock.hhmm_minutes("t"), F.col("z"), "exact").alias("exact"),
+        clock.utc_offset_seconds("d", F.col("z")).alias("off")).collect()
+    assert out[0].mid == dt.datetime(2015, 1, 15, 13, 30) and out[0].off == -18000
+    assert out[1].mid == dt.datetime(2015, 7, 15, 12, 30) and out[1].off == -14400
+    assert out[2].mid == dt.datetime(2015, 1, 16, 8, 0)
+    assert out[3].mid == dt.datetime(2015, 3, 8, 17, 0) and out[3].exact == dt.datetime(2015, 3, 8, 16, 0)
+    assert out[4].mid == dt.datetime(2015, 11, 1, 16, 0) and out[4].exact == dt.datetime(2015, 11, 1, 17, 0)
+    bad = spark.createDataFrame([("930",), ("12",), ("xx30",), (" 0815",), ("08:15",), ("2575",), ("",)], "t string")
+    got = [r[0] for r in bad.select(clock.hhmm_minutes("t")).collect()]
+    assert got == [None, None, None, None, None, 1575, None]
