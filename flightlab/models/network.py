@@ -219,6 +219,7 @@ class TrainConfig:
     shards: int = 8
     seed: int = 42
     patience: int = 3
+    max_rows_per_shard: int = 500_000
 
 
 def _train_shard_fn(net_json: str, adam_json: str, steps: int, batch_size: int, lr: float, seed: int,
@@ -296,10 +297,12 @@ def train_network(train: DataFrame, validation: DataFrame, spec: NetworkSpec, cf
     net = Network.initial(spec, cfg.seed)
     net.num_mean = np.array([stats[f"m_{c}"] or 0.0 for c in ["dep_delay", "distance", "taxi_out"]])
     net.num_std = np.array([(stats[f"s_{c}"] or 1.0) or 1.0 for c in ["dep_delay", "distance", "taxi_out"]])
+    # A shard is held in one pandas frame, so the shard count grows with the data.
+    shards = max(cfg.shards, math.ceil((stats["n"] or 0) / cfg.max_rows_per_shard))
     # Partitioned by shard before the checkpoint, so the per-epoch grouping needs no shuffle.
-    sharded = cut_lineage(shard_rows(train.select(*INPUT_COLUMNS, "label", "row_key"), cfg.shards, cfg.seed)
-                          .repartition(cfg.shards, "shard"))
-    steps_per_shard = max(1, math.ceil(cfg.steps_per_epoch / cfg.shards))
+    sharded = cut_lineage(shard_rows(train.select(*INPUT_COLUMNS, "label", "row_key"), shards, cfg.seed)
+                          .repartition(shards, "shard"))
+    steps_per_shard = max(1, math.ceil(cfg.steps_per_epoch / shards))
     adam = {"m": None, "v": None, "t": 0}
     history = []
     best = math.inf

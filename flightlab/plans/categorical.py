@@ -142,7 +142,7 @@ def csv_dataset_scan(spark: SparkSession, sf_dir: str, split: str = "train",
 
 
 def shuffled_batches(spark: SparkSession, sf_dir: str, seed: int = 42, batch: int = 64, epochs: int = 3,
-                     shards: int | None = None) -> DataFrame:
+                     shards: int | None = None, rows_per_shard: int = 1_000_000) -> DataFrame:
     """Per epoch, every training example once, in shuffled batches of at most ``batch`` rows.
 
     Examples are spread over shards by a hash of their row number; inside each
@@ -152,7 +152,8 @@ def shuffled_batches(spark: SparkSession, sf_dir: str, seed: int = 42, batch: in
     train = _model_rows_with_split(spark, sf_dir).where(F.col("split") == "train")
     train = cut_lineage(train.select("flight_id").withColumn("row_no", F.monotonically_increasing_id()))
     if shards is None:
-        shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Enough shards that one (epoch, shard) window never holds more than rows_per_shard rows.
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(train.count() / rows_per_shard))
     sharded = train.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "row_no"), F.lit(shards)))
     per_epoch = sharded.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     w = Window.partitionBy("epoch", "shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "row_no"), "row_no")

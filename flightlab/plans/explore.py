@@ -20,7 +20,7 @@ SELECT f.FL_DATE AS date, f.DISTANCE AS distance, f.DEP_DELAY AS dep_delay, f.AR
        IF(f.ARR_DELAY < 15, 1, 0) AS ontime
 FROM flights f JOIN traindays t ON f.FL_DATE = t.FL_DATE
 WHERE t.is_train_day = TRUE AND f.DEP_DELAY IS NOT NULL
-ORDER BY f.DEP_DELAY DESC
+ORDER BY f.DEP_DELAY DESC, f.FLIGHT_ID, f.ARCHIVE_YEAR, f.ARCHIVE_MONTH
 """
 
 TRAIN_DAY_JOIN_SQL = """
@@ -134,10 +134,16 @@ def _departed_training(spark, sf_dir) -> DataFrame:
 
 
 def order_by_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Departed training-day flights, largest departure delay first (a range-partitioned sort)."""
-    return (_departed_training(spark, sf_dir)
-            .select("flight_id", F.col("fl_date").alias("date"), "distance", "dep_delay", "arr_delay", "ontime")
-            .orderBy(F.col("dep_delay").desc()))
+    """Departed training-day flights, largest departure delay first (a range-partitioned sort).
+
+    Equal delays are common (a few values hold a large share of flights), so the
+    flight key and archive month follow as tie-breakers: range partitioning can
+    then split a popular delay value over several tasks instead of one.
+    """
+    rows = _departed_training(spark, sf_dir).orderBy(
+        F.col("dep_delay").desc(), "flight_id", "archive_year", "archive_month")
+    return rows.select("flight_id", F.col("fl_date").alias("date"), "distance", "dep_delay", "arr_delay",
+                       "ontime")
 
 
 def top_delays(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
