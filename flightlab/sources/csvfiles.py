@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.tables import AIRPORT_COLUMNS
 
 
 # The CSV parser returns this for an empty unquoted field and "" for a quoted
@@ -36,10 +35,6 @@ def read_airport_csv(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).schema(schema).csv(path)
 
 
-def airport_csv_columns() -> list[str]:
-    return list(AIRPORT_COLUMNS)
-
-
 MODEL_CSV_COLUMNS = ["ONTIME", "DEP_DELAY", "TAXI_OUT", "DISTANCE", "CARRIER", "ORIGIN", "DEST"]
 
 

@@ -71,10 +71,14 @@ def jsonl_scan(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
 
 
 def read_jsonl_files(spark, path: str) -> DataFrame:
-    """JSON-line text files as (file_name, line_no-free) rows with a stable line id."""
-    return (spark.read.text(path)
-            .withColumnRenamed("value", "line")
-            .withColumn("file_name", F.input_file_name()))
+    """JSON-line text files as (line_id, file_name, line).
+
+    ``line_id`` is unique and the same for the same files and split settings;
+    ``jsonl_scan`` then parses the lines.
+    """
+    text = spark.read.text(path)
+    return text.select(F.monotonically_increasing_id().alias("line_id"),
+                       F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def json_roundtrip(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:

@@ -87,3 +87,14 @@ def test_jsonl_sink_reads_back(spark, sf_dir):
     sample = events.where(F.col("event_type") == "arrived").limit(1).collect()[0]
     match = [p for p in parsed if p["FLIGHT_ID"] == sample["flight_id"] and p["EVENT_TYPE"] == "arrived"]
     assert match and match[0]["ARR_TIME"] == sample["arr_time"].strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_read_jsonl_files(spark, tmp_path):
+    # made-up shard file: two records, a blank line and a truncated one
+    path = tmp_path / "flights-00000.jsonl"
+    path.write_text('{"FLIGHT_ID": 1, "DEP_TIME": "0830"}\n\n{"FLIGHT_ID": 2, "DEP_TIME": null}\n{"FLIGHT_\n')
+    lines = jsonl.read_jsonl_files(spark, str(tmp_path))
+    assert lines.select("line_id").distinct().count() == 4
+    good, bad = jsonl.jsonl_scan(lines)
+    assert sorted((r.flight_id, r.dep_time) for r in good.collect()) == [(1, "0830"), (2, None)]
+    assert [r.line for r in bad.collect()] == ['{"FLIGHT_']

@@ -130,3 +130,9 @@ def test_archive_fetch_from_file_urls(spark):
     assert got[3].status == "ok" and os.path.getsize(got[3].path) == got[3].bytes
     assert got[4].status != "ok" and got[4].path is None
     assert sorted(os.listdir(landing)) == ["base_2015_3.zip"]
+
+
+def test_month_range_addresses(spark):
+    months = arc.month_range(spark, (2015, 11), (2016, 2))
+    urls = sorted(r.url for r in arc.archive_url(months, "base").collect())
+    assert urls == ["base_2015_11.zip", "base_2015_12.zip", "base_2016_1.zip", "base_2016_2.zip"]
