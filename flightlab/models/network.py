@@ -339,3 +339,25 @@ def train_network(train: DataFrame, validation: DataFrame, spec: NetworkSpec, cf
             if since_best >= cfg.patience:
                 break
     return net, history
+
+
+def early_stopping(history: DataFrame, patience: int = 3, run: str | None = None) -> DataFrame:
+    """Per run, the epoch after which training stops: ``patience`` epochs without a new lowest val_loss.
+
+    Takes a history table (epoch, val_loss[, run]) and returns (run, best_epoch, stop_epoch); a run
+    that never stalls long enough stops at its last epoch.  The running minimum is a window per run.
+    """
+    from pyspark.sql import Window
+
+    keys = [run] if run else []
+    w = Window.partitionBy(*keys).orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    marked = history.withColumn("_prev_best", F.min("val_loss").over(w)).withColumn(
+        "_improved", F.col("_prev_best").isNull() | (F.col("val_loss") < F.col("_prev_best")))
+    best_so_far = Window.partitionBy(*keys).orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_best_epoch", F.max(F.when(F.col("_improved"), F.col("epoch"))).over(best_so_far))
+    marked = marked.withColumn("_stalled", F.col("epoch") - F.col("_best_epoch"))
+    whole = Window.partitionBy(*keys)
+    stop = F.coalesce(F.min(F.when(F.col("_stalled") >= patience, F.col("epoch"))).over(whole),
+                      F.max("epoch").over(whole))
+    return (marked.withColumn("stop_epoch", stop).where(F.col("epoch") == F.col("stop_epoch"))
+            .select(*keys, F.col("_best_epoch").alias("best_epoch"), "stop_epoch"))

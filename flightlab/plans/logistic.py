@@ -146,3 +146,16 @@ def logistic_train_evaluate(spark: SparkSession, sf_dir: str, out_path: str | No
     return spark.createDataFrame(
         [row], "intercept double, w_dep_delay double, w_taxi_out double, w_distance double, "
                "total_cancel bigint, correct_cancel double, total_noncancel bigint, correct_noncancel double")
+
+
+def response_curve(spark: SparkSession, sf_dir: str, dep_delay: float = 20.0, taxi_out: float = 10.0,
+                   distances: tuple = (10, 2000, 10)) -> DataFrame:
+    """On-time probability of the model fitted on training days along a distance grid.
+
+    Delay and taxi-out are held fixed; the grid is start, stop (exclusive) and step in miles.
+    """
+    w = lg.model_weights(lg.fit_logistic(_labeled(spark, sf_dir, "train")))
+    start, stop, step = distances
+    grid = spark.range(start, stop, step).select(F.col("id").cast("double").alias("distance"))
+    feats = F.array(F.lit(float(dep_delay)), F.lit(float(taxi_out)), F.col("distance"))
+    return grid.select("distance", lg.probability(w, feats).alias("p"))

@@ -173,3 +173,15 @@ def test_learning_curves_long_form(spark, sf_dir):
     assert len(rows) == 2 * 3 * 2
     assert {(r.metric, r.split) for r in rows} == {(m, s) for m in ("loss", "accuracy", "rmse")
                                                   for s in ("train", "validation")}
+
+
+def test_early_stopping_on_a_history(spark):
+    # made-up validation losses: best at epoch 1, then three epochs without improvement
+    hist = spark.createDataFrame([(1, 0.144), (2, 0.150), (3, 0.147), (4, 0.149), (5, 0.140)],
+                                 "epoch int, val_loss double")
+    row = nw.early_stopping(hist).first()
+    assert (row.best_epoch, row.stop_epoch) == (1, 4)
+    runs = spark.createDataFrame([("a", 1, 0.3), ("a", 2, 0.2), ("b", 1, 0.5), ("b", 2, 0.6), ("b", 3, 0.7),
+                                  ("b", 4, 0.8)], "run string, epoch int, val_loss double")
+    got = {r.run: (r.best_epoch, r.stop_epoch) for r in nw.early_stopping(runs, run="run").collect()}
+    assert got == {"a": (2, 2), "b": (1, 4)}

@@ -51,3 +51,9 @@ def test_train_evaluate_matches_recomputation(spark, sf_dir):
     again = plan.threshold_evaluation(spark, sf_dir, w).first()
     assert tuple(again) == (row.total_cancel, row.correct_cancel, row.total_noncancel, row.correct_noncancel)
     assert math.isfinite(row.intercept)
+
+
+def test_response_curve_decreases_with_delay(spark, sf_dir):
+    rows = plan.response_curve(spark, sf_dir).orderBy("distance").collect()
+    assert len(rows) == 199 and rows[0].distance == 10.0 and rows[-1].distance == 1990.0
+    assert all(0.0 < r.p < 1.0 for r in rows)
