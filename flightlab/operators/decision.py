@@ -121,7 +121,7 @@ def build_decision_table(flights: DataFrame, traindays: DataFrame, *,
 
     ``approximate=False`` uses exact distance quantiles from the histogram (one
     pass over flights); ``approximate=True`` uses ``percentile_approx`` with the
-    given relative error, as the original job did (a second pass).
+    given relative error (a second pass over the rows).
     """
     rows = decision_rows(flights, traindays)
     hist = cut_lineage(delay_histogram(rows, delay_edges))
