@@ -185,3 +185,17 @@ def test_early_stopping_on_a_history(spark):
                                   ("b", 4, 0.8)], "run string, epoch int, val_loss double")
     got = {r.run: (r.best_epoch, r.stop_epoch) for r in nw.early_stopping(runs, run="run").collect()}
     assert got == {"a": (2, 2), "b": (1, 4)}
+
+
+def test_csv_sink_keeps_awkward_text(spark, tmp_path):
+    # made-up model rows with commas, quotes, padding and empty text in the code columns
+    rows = spark.createDataFrame(
+        [(1, 1.0, 2.0, 3.0, "A,A", ' "x" ', "", 1, "train"), (2, None, 2.0, 3.0, " AA", None, "B", 0, "test")],
+        "flight_id long, dep_delay double, taxi_out double, distance double, carrier string, origin string, "
+        "dest string, label int, split string")
+    path = str(tmp_path / "csv")
+    plan.write_model_csv(rows, path)
+    from flightlab.sources import csvfiles
+    back = csvfiles.read_model_csv(spark, path)
+    got = sorted((r.split, r.ontime, r.dep_delay, r.carrier, r.origin, r.dest) for r in back.collect())
+    assert got == [("test", 0, None, " AA", None, "B"), ("train", 1, 1.0, "A,A", ' "x" ', "")]

@@ -136,3 +136,14 @@ def test_month_range_addresses(spark):
     months = arc.month_range(spark, (2015, 11), (2016, 2))
     urls = sorted(r.url for r in arc.archive_url(months, "base").collect())
     assert urls == ["base_2015_11.zip", "base_2015_12.zip", "base_2016_1.zip", "base_2016_2.zip"]
+
+
+def test_zip_lines_keep_text_and_endings(spark):
+    # made-up archive: CRLF endings, no final newline in one member, UTF-8 text
+    content = _zip_bytes({"a.csv": "h1,h2\r\nx,\"y, z\"\r\n", "b.txt": "café\nlast"})
+    df = spark.createDataFrame([(5, 2016, 1, "x.zip", content)],
+                               "archive_id long, archive_year int, archive_month int, file_name string, content binary")
+    good, bad = arc.zip_csv_scan(df)
+    got = sorted((r.member_name, r.line_no, r.line) for r in good.collect())
+    assert got == [("a.csv", 1, "h1,h2"), ("a.csv", 2, 'x,"y, z"'), ("b.txt", 1, "café"), ("b.txt", 2, "last")]
+    assert bad.count() == 0
