@@ -16,6 +16,7 @@ import uuid
 import zipfile
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,13 +153,18 @@ def monthly_ingest(archives: DataFrame, table_path: str, rejects_path: str | Non
     Dynamic partition overwrite replaces exactly the months present in this
     run's input, so rerunning one month leaves the others untouched.
     """
-    lines = archive_lines(archives)
-    rows = typed_flight_rows(lines.where(F.col("error").isNull()))
+    lines = archive_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
+    # One archive may hold a large share of all rows; its member is necessarily inflated by one
+    # task, but spreading the extracted lines round-robin lets every core parse and write them.
+    spread = lines.where(F.col("error").isNull()).repartition(
+        max(archives.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()))
+    rows = typed_flight_rows(spread)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_year", "archive_month").parquet(table_path))
     if rejects_path:
         (lines.where(F.col("error").isNotNull()).select("archive_id", F.col("error").alias("reason"))
          .write.mode("overwrite").json(rejects_path))
+    lines.unpersist()
     return rows
 
 
