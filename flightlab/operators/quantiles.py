@@ -32,21 +32,20 @@ def exact_quantiles_from_histogram(hist: DataFrame, value: str, count: str,
         partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     values = (hist.select(F.col(value).alias("v"), F.col(count).cast("long").alias("c"))
               .where(F.col("v").isNotNull()))
-    n = values.agg(F.sum("c")).first()[0]
-    if not n:
-        return [None for _ in probs]
     ranged = values.repartitionByRange(partitions, "v").withColumn("pid", F.spark_partition_id())
     within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("cum_in", F.sum("c").over(within))
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("part_n"))
-    # One row per range partition: the count of all rows in earlier partitions.
+    # One row per range partition: the count of all rows in earlier partitions, and the total N.
     before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("pid", F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("off"))
+    everything = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select("pid", F.coalesce(F.sum("part_n").over(before), F.lit(0)).alias("off"),
+                            F.sum("part_n").over(everything).alias("n_total"))
     cum = ranged.join(F.broadcast(offsets), "pid").withColumn("cum", F.col("cum_in") + F.col("off"))
     aggs = []
     for i, p in enumerate(probs):
         fr = _as_fraction(p)
-        cond = F.col("cum") * F.lit(fr.denominator) >= F.lit(fr.numerator * int(n))
+        cond = F.col("cum") * F.lit(fr.denominator) >= F.lit(fr.numerator) * F.col("n_total")
         aggs.append(F.min(F.when(cond, F.col("v"))).alias(f"q{i}"))
     row = cum.agg(*aggs).first()
     return [row[f"q{i}"] for i in range(len(probs))]

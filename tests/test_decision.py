@@ -34,3 +34,19 @@ def test_approx_edges_within_rank_error(spark, sf_dir, duck):
         assert below + 1 - 0.02 * n <= p * n + 1e-9 or p == 0.0
         assert at_most + 0.02 * n >= p * n - 1e-9
     assert built.edges == sorted(built.edges)
+
+
+def test_exact_quantiles_match_definition(spark):
+    import random
+
+    from flightlab.operators.quantiles import exact_quantiles
+    rng = random.Random(3)
+    # made-up values with many repeats, and one NULL
+    values = [float(rng.choice([5, 5, 5, 7, 9, 12, 12, 40])) for _ in range(997)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    got = exact_quantiles(df, "x", probs)
+    xs = sorted(v for v in values if v is not None)
+    want = [min(v for v in xs if sum(1 for y in xs if y <= v) >= p * len(xs)) for p in probs]
+    assert got == want
+    assert exact_quantiles(df.where("x > 1000"), "x", probs) == [None] * len(probs)
