@@ -21,10 +21,10 @@ EVENT_COLUMNS = [
     "diverted", "distance", "archive_year", "archive_month", "dep_airport_tzoffset", "arr_airport_tzoffset",
 ]
 
-# Replay parameters used by the registered slice and batch jobs.
-SLICE_START = dt.datetime(2015, 3, 1)
-SLICE_END = dt.datetime(2015, 9, 1)
-REPLAY_START = dt.datetime(2015, 1, 1)
+# Replay parameters used by the registered slice and batch jobs (instants in UTC).
+SLICE_START = dt.datetime(2015, 3, 1, tzinfo=dt.timezone.utc)
+SLICE_END = dt.datetime(2015, 9, 1, tzinfo=dt.timezone.utc)
+REPLAY_START = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 REPLAY_SPAN_SECONDS = 3600
 
 FLIGHT_EVENTS_SQL = "WITH c AS (" + TIMEZONE_CORRECT_SQL + """)
