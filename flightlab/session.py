@@ -54,6 +54,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.conf.get(LOCAL_ROOT_CONF, None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        # A checkpoint folder set with SparkContext.setCheckpointDir is shared storage too.
+        root = spark.sparkContext.getCheckpointDir()
+        spark.conf.set(LOCAL_ROOT_CONF, root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):

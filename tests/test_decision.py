@@ -50,3 +50,10 @@ def test_exact_quantiles_match_definition(spark):
     want = [min(v for v in xs if sum(1 for y in xs if y <= v) >= p * len(xs)) for p in probs]
     assert got == want
     assert exact_quantiles(df.where("x > 1000"), "x", probs) == [None] * len(probs)
+
+
+def test_scratch_folders_live_below_the_checkpoint_root(spark):
+    from flightlab.session import checkpoint_root, scratch_path
+    root = checkpoint_root(spark)
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
