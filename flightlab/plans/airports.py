@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,9 +103,35 @@ REJECT_MALFORMED_SQL = "SELECT flight_id, archive_year, archive_month, field, va
         for c in CLOCK_FIELDS) + " END AS value FROM flights) WHERE field IS NOT NULL"
 
 
+_DIMENSIONS: dict = {}
+
+
+def _input_stamp(path: str):
+    """Modification times of a table's files, so a rewritten table gets a new dimension."""
+    if not os.path.exists(path):
+        return None
+    if os.path.isfile(path):
+        return (path, os.path.getmtime(path))
+    return tuple(sorted((os.path.join(r, f), os.path.getmtime(os.path.join(r, f)))
+                        for r, _d, fs in os.walk(path) for f in fs))
+
+
 def _airport_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The airport dimension, materialised once in the checkpoint folder (a few thousand rows at most)."""
-    return cut_lineage(ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir)))
+    """The airport dimension, materialised once per application and input version.
+
+    It holds one row per airport (thousands at most); it is checkpointed in the
+    shared folder and reused by every job of the application that reads the
+    same airports and polygon files.
+    """
+    airports_path = tables.table_path(sf_dir, "airports")
+    polygons_path = tables.table_path(sf_dir, "tz_polygons")
+    key = (spark.sparkContext.applicationId, _input_stamp(airports_path), _input_stamp(polygons_path))
+    if key[1] is None or key not in _DIMENSIONS:
+        dim = cut_lineage(ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir)))
+        if key[1] is None:
+            return dim
+        _DIMENSIONS[key] = dim
+    return _DIMENSIONS[key]
 
 
 def us_airports(spark: SparkSession, sf_dir: str) -> DataFrame:
