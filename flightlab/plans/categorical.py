@@ -76,10 +76,11 @@ def vocabulary_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def hash_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct origin and destination codes with their buckets, from one pass over flights."""
     f = tables.flights(spark, sf_dir)
-    origin = f.select(F.lit("origin").alias("feature"), F.col("origin").alias("code")).distinct()
-    dest = f.select(F.lit("dest").alias("feature"), F.col("dest").alias("code")).distinct()
-    codes = origin.unionByName(dest)
+    codes = f.select(F.inline(F.array(
+        F.struct(F.lit("origin").alias("feature"), F.col("origin").alias("code")),
+        F.struct(F.lit("dest").alias("feature"), F.col("dest").alias("code"))))).distinct()
     buckets = F.when(F.col("feature") == "origin", cat.hash_bucket("code", cat.ORIGIN_BUCKETS)) \
         .otherwise(cat.hash_bucket("code", cat.DEST_BUCKETS))
     return codes.select("feature", "code", buckets.alias("bucket"))

@@ -9,6 +9,7 @@ from flightlab import tables
 from flightlab.operators import aggregates as agg
 from flightlab.operators import filters as flt
 from flightlab.operators import joins
+from flightlab.session import sized_broadcast
 
 DAY_JOIN_COLUMNS = ["flight_id", "fl_date", "dep_delay", "taxi_out", "arr_delay", "distance",
                     "cancelled", "diverted", "is_train_day"]
@@ -165,17 +166,24 @@ def preview_limit(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage counts in two aggregates: one over flights, one over the day join."""
+    """Stage counts in one pass over flights.
+
+    Each flight is joined (broadcast, left) to the number of TRUE flags of its
+    date, which is how many rows it contributes to the inner day join; the four
+    counts are then one aggregate.
+    """
     f = _flights(spark, sf_dir)
-    raw = f.agg(F.count(F.lit(1)).alias("raw"),
-                F.count_if((F.col("cancelled") == 0) & (F.col("diverted") == 0)).alias("completed"))
-    joined = joins.train_day_join(f, _days(spark, sf_dir)).agg(
-        F.count(F.lit(1)).alias("train_joined"),
-        F.count_if(F.col("dep_delay").isNotNull()).alias("train_departed"))
-    def stages(df, names):
-        return df.select(F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("n"))
-                                            for s in names])))
-    return stages(raw, ["raw", "completed"]).unionByName(stages(joined, ["train_joined", "train_departed"]))
+    days = (_days(spark, sf_dir).where(F.col("is_train_day") == F.lit(True))
+            .groupBy("fl_date").agg(F.count(F.lit(1)).alias("_k")))
+    k = F.coalesce(F.col("_k"), F.lit(0))
+    counts = f.join(sized_broadcast(days), "fl_date", "left").agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.sum(k).alias("train_joined"),
+        F.sum(F.when(F.col("dep_delay").isNotNull(), k).otherwise(F.lit(0))).alias("train_departed"),
+        F.count_if((F.col("cancelled") == 0) & (F.col("diverted") == 0)).alias("completed"))
+    stages = ["raw", "train_joined", "train_departed", "completed"]
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(F.col(s), F.lit(0))
+                                                     .cast("long").alias("n")) for s in stages])))
 
 
 def describe_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def threshold_evaluation(spark: SparkSession, sf_dir: str, weights: lg.Weights =
     result = lg.threshold_evaluation(_holdout_scored(spark, sf_dir, weights))
     row = result.first()
     write_json_document(spark, row.asDict(), out_path or scratch_path(spark, "evaluation"))
-    return result
+    return spark.createDataFrame([tuple(row)], result.schema)
 
 
 def accuracy(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS) -> DataFrame:
