@@ -194,8 +194,9 @@ def local_to_utc(spark: SparkSession, sf_dir: str, dst: str = "midnight") -> Dat
 
 def utc_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
     f = tables.flights(spark, sf_dir)
-    ends = (f.select("fl_date", F.col("origin_airport_seq_id").alias("airport_seq_id"))
-            .unionByName(f.select("fl_date", F.col("dest_airport_seq_id").alias("airport_seq_id"))))
+    # Both airports of a flight from one scan; (airport, date) pairs shrink map-side before the join.
+    ends = f.select("fl_date", F.explode(F.array("origin_airport_seq_id", "dest_airport_seq_id"))
+                    .alias("airport_seq_id")).distinct()
     dim = sized_broadcast(_real_zones(_airport_dimension(spark, sf_dir)).select("airport_seq_id", "zone"))
     pairs = ends.join(dim, "airport_seq_id", "inner").select("zone", "fl_date").distinct()
     return pairs.select("zone", "fl_date", clock.utc_offset_seconds("fl_date", F.col("zone")).alias("offset_seconds"))
