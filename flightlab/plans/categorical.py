@@ -167,7 +167,7 @@ def linear_categorical_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One sigmoid unit over one-hot carrier, origin and destination buckets plus the numerics.
 
     Fitted with MLlib logistic regression on sparse vectors; returns one row per
-    weight (block, index, weight), the intercept included.
+    weight (block, slot, weight), the intercept included.
     """
     rows = cat.with_category_keys(_model_rows(spark, sf_dir)).where(
         F.col("dep_delay").isNotNull() & F.col("taxi_out").isNotNull() & F.col("distance").isNotNull())
@@ -192,7 +192,7 @@ def linear_categorical_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = ([("carrier", i) for i in range(n_carrier)] + [("origin", i) for i in range(cat.ORIGIN_BUCKETS)]
              + [("dest", i) for i in range(cat.DEST_BUCKETS)] + [("dep_delay", 0), ("taxi_out", 0), ("distance", 0)])
     out = [("intercept", 0, float(model.intercept))] + [(b, i, float(w)) for (b, i), w in zip(names, coef)]
-    return spark.createDataFrame(out, "block string, index int, weight double")
+    return spark.createDataFrame(out, "block string, slot int, weight double")
 
 
 def _split_frames(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:

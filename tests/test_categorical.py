@@ -199,3 +199,38 @@ def test_csv_sink_keeps_awkward_text(spark, tmp_path):
     back = csvfiles.read_model_csv(spark, path)
     got = sorted((r.split, r.ontime, r.dep_delay, r.carrier, r.origin, r.dest) for r in back.collect())
     assert got == [("test", 0, None, " AA", None, "B"), ("train", 1, 1.0, "A,A", ' "x" ', "")]
+
+
+def _base_rate(spark, sf_dir):
+    rows = plan._model_rows(spark, sf_dir)
+    share = rows.agg(F.avg("label")).first()[0]
+    return max(share, 1 - share)
+
+
+def test_linear_categorical_fit_beats_base_rate_on_held_out_rows(spark, sf_dir):
+    w = {(r.block, r.slot): r.weight for r in plan.linear_categorical_fit(spark, sf_dir).collect()}
+    assert len(w) == 1 + 15 + 1000 + 100 + 3 and all(math.isfinite(v) for v in w.values())
+    held = cat.with_category_keys(plan._model_rows_with_split(spark, sf_dir).where("split = 'validation'")) \
+        .where("dep_delay IS NOT NULL AND taxi_out IS NOT NULL AND distance IS NOT NULL").collect()
+    hits = 0
+    for r in held:
+        z = w[("intercept", 0)] + w[("origin", r.origin_bucket)] + w[("dest", r.dest_bucket)]
+        z += w[("carrier", r.carrier_index)] if r.carrier_index >= 0 else 0.0
+        z += w[("dep_delay", 0)] * r.dep_delay + w[("taxi_out", 0)] * r.taxi_out + w[("distance", 0)] * r.distance
+        hits += int((1 / (1 + math.exp(-z)) > 0.5) == (r.label == 1))
+    assert hits / len(held) > _base_rate(spark, sf_dir)
+
+
+def test_deep_fit_learns(spark, sf_dir):
+    hist = plan.deep_fit(spark, sf_dir, epochs=2).orderBy("epoch").collect()
+    assert [h.epoch for h in hist] == [1, 2]
+    assert all(math.isfinite(h.val_loss) for h in hist)
+    assert hist[-1].val_accuracy > _base_rate(spark, sf_dir)
+
+
+def test_categorical_job_scores_every_parsed_request(spark, sf_dir):
+    scored = plan.categorical_model_train(spark, sf_dir).collect()
+    parsed = plan.json_record_scan(spark, sf_dir).count()
+    assert len(scored) == parsed
+    for r in scored:
+        assert (r.p is None and r.reason == plan.MISSING_INPUT) or (0.0 < r.p < 1.0 and r.reason is None)
