@@ -22,7 +22,8 @@ def test_time_correction_and_events_broadcast_and_stay_in_jvm(spark, sf_dir):
 def test_grid_and_evaluation_are_single_aggregates(spark, sf_dir):
     grid = _plan(decision.ontime_grid(spark, sf_dir))
     assert "SortMergeJoin" not in grid and not any(node in grid for node in PYTHON_NODES)
-    evaluation = _plan(logistic.threshold_evaluation(spark, sf_dir))
+    from flightlab.models import logistic as lg
+    evaluation = _plan(lg.threshold_evaluation(logistic._holdout_scored(spark, sf_dir, lg.EXAMPLE_WEIGHTS)))
     assert "BroadcastHashJoin" in evaluation and "SortMergeJoin" not in evaluation
     assert evaluation.count("HashAggregate") <= 2   # partial and final of one aggregate
 
