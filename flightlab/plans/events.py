@@ -25,7 +25,7 @@ EVENT_COLUMNS = [
 SLICE_START = dt.datetime(2015, 3, 1, tzinfo=dt.timezone.utc)
 SLICE_END = dt.datetime(2015, 9, 1, tzinfo=dt.timezone.utc)
 REPLAY_START = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
-REPLAY_SPAN_SECONDS = 3600
+REPLAY_SPAN_SECONDS = 60
 
 FLIGHT_EVENTS_SQL = "WITH c AS (" + TIMEZONE_CORRECT_SQL + """)
 SELECT flight_id, 'departed' AS event_type, dep_time AS event_time, fl_date, carrier, fl_num,
@@ -62,7 +62,7 @@ EVENT_BATCHES_SQL = """
 WITH d AS (SELECT DISTINCT message_id, event_type, notify_time FROM event_messages
            WHERE notify_time >= TIMESTAMPTZ '2015-01-01 00:00:00+00')
 SELECT to_timestamp(epoch(TIMESTAMPTZ '2015-01-01 00:00:00+00')
-                    + floor((epoch(notify_time) - epoch(TIMESTAMPTZ '2015-01-01 00:00:00+00')) / 3600) * 3600)
+                    + floor((epoch(notify_time) - epoch(TIMESTAMPTZ '2015-01-01 00:00:00+00')) / 60) * 60)
          AS window_start, event_type, count(*) AS n
 FROM d GROUP BY 1, 2
 """

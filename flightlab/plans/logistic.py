@@ -37,6 +37,7 @@ PREDICT_PROBABILITY_SQL = f"SELECT flight_id, label, {_P_SQL} AS p FROM ({_label
 PREDICT_CLASS_SQL = (f"SELECT flight_id, label, CASE WHEN {_P_SQL} > 0.5 THEN 1 ELSE 0 END AS predicted "
                      f"FROM ({_labeled_sql('TRUE')})")
 _HOLDOUT_P = f"(SELECT label, {_P_SQL} AS p FROM ({_labeled_sql('FALSE')}))"
+_TRAIN_P = f"(SELECT label, {_P_SQL} AS p FROM ({_labeled_sql('TRUE')}))"
 THRESHOLD_EVALUATION_SQL = f"""
 SELECT count(*) FILTER (WHERE p < 0.7) AS total_cancel,
        CAST(count(*) FILTER (WHERE p < 0.7 AND label = 0) AS DOUBLE) / greatest(count(*) FILTER (WHERE p < 0.7), 1) AS correct_cancel,
@@ -45,10 +46,10 @@ SELECT count(*) FILTER (WHERE p < 0.7) AS total_cancel,
 FROM {_HOLDOUT_P}
 """
 ACCURACY_SQL = f"""SELECT count(*) AS n, avg(CASE WHEN (CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END) = label
-                   THEN 1.0 ELSE 0.0 END) AS accuracy FROM {_HOLDOUT_P}"""
+                   THEN 1.0 ELSE 0.0 END) AS accuracy FROM {_TRAIN_P}"""
 LOG_LOSS_SQL = f"""SELECT count(*) AS n, avg(-(label * ln(least(greatest(p, 1e-7), 1 - 1e-7))
-                   + (1 - label) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7)))) AS log_loss FROM {_HOLDOUT_P}"""
-RMSE_SQL = f"SELECT count(*) AS n, sqrt(avg((p - label) * (p - label))) AS rmse FROM {_HOLDOUT_P}"
+                   + (1 - label) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7)))) AS log_loss FROM {_TRAIN_P}"""
+RMSE_SQL = f"SELECT count(*) AS n, sqrt(avg((p - label) * (p - label))) AS rmse FROM {_TRAIN_P}"
 CANCEL_DECISION_SQL = f"""
 SELECT flight_id, {_P_SQL} AS p,
        CASE WHEN {_P_SQL} IS NULL THEN NULL WHEN {_P_SQL} < 0.7 THEN 'cancel' ELSE 'go' END AS decision
@@ -86,16 +87,23 @@ def threshold_evaluation(spark: SparkSession, sf_dir: str, weights: lg.Weights =
     return spark.createDataFrame([tuple(row)], result.schema)
 
 
-def accuracy(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS) -> DataFrame:
-    return lg.accuracy(_holdout_scored(spark, sf_dir, weights))
+def _scored(spark, sf_dir, weights, days):
+    return lg.predict_probability(_labeled(spark, sf_dir, days), weights)
 
 
-def log_loss(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS) -> DataFrame:
-    return lg.log_loss(_holdout_scored(spark, sf_dir, weights))
+def accuracy(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS,
+             days: str = "train") -> DataFrame:
+    return lg.accuracy(_scored(spark, sf_dir, weights, days))
 
 
-def rmse(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS) -> DataFrame:
-    return lg.rmse(_holdout_scored(spark, sf_dir, weights))
+def log_loss(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS,
+             days: str = "train") -> DataFrame:
+    return lg.log_loss(_scored(spark, sf_dir, weights, days))
+
+
+def rmse(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS,
+         days: str = "train") -> DataFrame:
+    return lg.rmse(_scored(spark, sf_dir, weights, days))
 
 
 def cancel_decision(spark: SparkSession, sf_dir: str, weights: lg.Weights = lg.EXAMPLE_WEIGHTS,
