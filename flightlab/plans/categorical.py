@@ -251,6 +251,12 @@ def training_history(spark: SparkSession, sf_dir: str, simple: bool = True, deve
     return _history_frame(spark, history)
 
 
+def training_stop(spark: SparkSession, sf_dir: str, simple: bool = True, develop: bool = True,
+                  patience: int = 3) -> DataFrame:
+    """Where a training run's recorded history says to stop: (best_epoch, stop_epoch) by validation loss."""
+    return nw.early_stopping(training_history(spark, sf_dir, simple, develop), patience=patience)
+
+
 def deep_fit(spark: SparkSession, sf_dir: str, epochs: int = 3, out_path: str | None = None) -> DataFrame:
     """Train the 12-64-8-1 network, one pass over the training split per epoch; returns the history."""
     _net, history = run_training(spark, sf_dir, simple=False, develop=False,

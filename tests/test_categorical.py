@@ -187,6 +187,17 @@ def test_early_stopping_on_a_history(spark):
     assert got == {"a": (2, 2), "b": (1, 4)}
 
 
+def test_training_stop_matches_its_history(spark, sf_dir):
+    hist = plan.training_history(spark, sf_dir).collect()
+    losses = {r.epoch: r.val_loss for r in hist}
+    best = min(losses, key=lambda e: (losses[e], e))
+    row = nw.early_stopping(spark.createDataFrame([(e, v) for e, v in losses.items()],
+                                                  "epoch int, val_loss double")).first()
+    assert (row.best_epoch, row.stop_epoch) == (best, max(losses))
+    got = plan.training_stop(spark, sf_dir).collect()
+    assert len(got) == 1 and 1 <= got[0].best_epoch <= got[0].stop_epoch == max(losses)
+
+
 def test_csv_sink_keeps_awkward_text(spark, tmp_path):
     # made-up model rows with commas, quotes, padding and empty text in the code columns
     rows = spark.createDataFrame(
