@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,28 +107,22 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas UDFs, mapInPandas, applyInPandas).
 
-    The package is zipped once per application into the shared checkpoint
-    folder and added with ``addPyFile``; clusters that install the package on
-    every executor can skip this.
+    The package is zipped once per application on the driver, and ``addPyFile`` sends it to the
+    executors, whatever kind of address the checkpoint folder has.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(checkpoint_root(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "flightlab.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("flightlab", os.path.relpath(full, package_dir)))
+    target = os.path.join(tempfile.mkdtemp(prefix="flightlab-"), "flightlab.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.join("flightlab", os.path.relpath(full, package_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
 
 
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
