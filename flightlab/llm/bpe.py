@@ -25,12 +25,13 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightlab.llm.hashing import stretch_hashes, text_slices
+
 #: The split of text into words that this family of vocabularies is defined with.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct stretches of text that a process remembers, about 50 bytes each.
 CACHE_ENTRIES = 2_000_000
 NEVER = 1 << 40
-BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,29 +64,6 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each stretch ``data[start:end]``: random byte values times powers of an odd number."""
-    total = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers(len(data))))
-    mixed = (total[ends] - total[starts]) * inverse_powers(len(data))[starts]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + (ends - starts).astype(np.uint64)
-    return mixed ^ (mixed >> np.uint64(29))
-
-
-_POWERS: dict[int, np.ndarray] = {}
-
-
-def powers(n: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
-    """The first ``n`` powers of an odd number, modulo 2**64."""
-    if len(_POWERS.get(base, ())) < n:
-        _POWERS[base] = np.cumprod(np.append(np.uint64(1), np.full(max(n, 1 << 22), base, dtype=np.uint64)))
-    return _POWERS[base][:n]
-
-
-def inverse_powers(n: int) -> np.ndarray:
-    """The inverses of ``powers(n)``."""
-    return powers(n, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
 class BpeCodec:
     """One vocabulary file with the tables that both directions need; made once per Python worker."""
 
@@ -273,20 +251,6 @@ def codec(path: str, speculate: bool = True) -> BpeCodec:
     return BpeCodec(path, speculate)
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 4_000_000):
-    """Lists of consecutive UTF-8 texts of bounded total size (null: empty); a longer text makes a list of its own."""
-    out, size = [], 0
-    for text in texts.cast(pa.binary()).to_pylist():
-        text = text or b""
-        if out and size + len(text) > most_bytes:
-            yield out
-            out, size = [], 0
-        out.append(text)
-        size += len(text)
-    if out:
-        yield out
-
-
 def encode(text: Column, tokenizer_path: str) -> Column:
     """The token ids (array of int) of a text column; null counts as the empty text."""
 

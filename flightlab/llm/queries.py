@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm import bpe, htmltext, language, neighbours, outliers, packing, quality
+from flightlab.llm import bpe, htmltext, jaccard, language, lattice, neighbours, outliers, packing, passages, quality
 from flightlab.session import cut_lineage, ensure_parallelism, ship_package
 
 
@@ -78,3 +78,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages", "page_id", "url", "html")
     return pages.select("page_id", "url", htmltext.extract(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word sequences overlap by nine tenths."""
+    return jaccard.near_duplicates(table(spark, folder, "documents", "doc_id", "text"), size=3, percent=90)
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or an earlier place, already has."""
+    return passages.remove_repeats(table(spark, folder, "documents", "doc_id", "text"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model of four of five folds."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = fold_of("doc_id", 5) == 1
+    return lattice.score_texts(docs, ~held_out, pieces).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
