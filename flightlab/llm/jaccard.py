@@ -111,29 +111,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     levels = size_levels(percent, 1 << 40)
 
     def profile(batches):
+        for ids, sets in hashed(batches):
+            sums = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ PLACES[3]).sum(dtype=np.uint64))) for s in sets]
+            digests = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]),
+                                              pa.array(digests[:, 1])], names=["id", "n", "d1", "d2"])
+
+    def mark(batches):
+        for ids, sets in hashed(batches):
+            found = [signatures(s, percent, levels) for s in sets]
+            ends = np.cumsum([0, *map(len, found)])
+            values = pa.array(np.concatenate(found).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["id", "marks"])
+
+    def hashed(batches):
         for batch in batches:
             row = 0
             for texts in text_slices(batch.column(1)):
-                sets = shingle_sets(texts, size)
-                marks = [signatures(s, percent, levels) for s in sets]
-                ends = np.cumsum([0, *map(len, marks)])
-                sums = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ PLACES[3]).sum(dtype=np.uint64))) for s in sets]
-                digests = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(marks).view(np.int64)))],
-                    names=["id", "n", "d1", "d2", "marks"])
+                yield batch.column(0).slice(row, len(texts)), shingle_sets(texts, size)
                 row += len(texts)
 
-    path = scratch_path(spark, "fragment-profiles")
-    docs.mapInArrow(profile, "id long, n long, d1 long, d2 long, marks array<long>").write.parquet(path)
+    path = scratch_path(spark, "set-profiles")
+    docs.mapInArrow(profile, "id long, n long, d1 long, d2 long").write.parquet(path)
     profiles = spark.read.parquet(path)
     sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
-    marks = profiles.join(sets.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("marks").alias("mark"))
-    hubs = marks.groupBy("mark").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("mark", "hub")
-    stars = marks.join(hubs, "mark").where("id > hub").select("id", "hub").distinct()
-    groups = connected_components(stars, "id", "hub")
+    firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
+    # Dealt out once: the hub of each mark and its other documents meet where the marks already are.
+    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark")).repartition("mark")
+    hubs = marks.groupBy("mark").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("mark", "hub")
+    stars = cut_lineage(marks.join(hubs.hint("merge"), "mark").where("id > hub").select("id", "hub").distinct())
+    stars = stars.join(firsts.toDF("id", "a"), "id").join(firsts.toDF("hub", "b"), "hub").select("a", "b").where("a != b")
+    groups = connected_components(stars)
     groups = groups.union(groups.select("component", "component").distinct())
 
     sized = groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "component")
@@ -157,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 found += [(int(ids[a + i]), int(ids[a + j])) for i, j in links_within(sets[a:b], percent)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = dealt.join(docs, "id").groupBy("pack", "low", "high").applyInArrow(verify, "a long, b long")
+    links = dealt.hint("merge").join(docs, "id").groupBy("pack", "low", "high").applyInArrow(verify, "a long, b long")
     linked = connected_components(links)
     members = sets.join(linked, sets["first"] == linked["node"], "left").select(
         "d1", "d2", "n", F.coalesce("component", "first").alias("component_id"))

@@ -118,7 +118,10 @@ def fit_pieces(words: DataFrame, path: str, rounds: int = FITTING_ROUNDS) -> np.
 
 def tokens(text: Column) -> Column:
     """The words of a text, A-Z in lower case, and the end mark; a null text has only the end mark."""
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), r"[\x20\x09-\x0D]+")
+    text = F.coalesce(text, F.lit(""))
+    # Both branches give the same for ASCII, where lower() is several times faster.
+    folded = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    words = F.split(folded, r"[\x20\x09-\x0D]+")
     return F.concat(F.filter(words, lambda w: w != ""), F.array(F.lit(END)))
 
 
