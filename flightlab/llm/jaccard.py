@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightlab.llm.components import connected_components
 from flightlab.llm.hashing import PLACES, mix, shingle_sets, text_slices
-from flightlab.session import cut_lineage, scratch_path
+from flightlab.llm.storage import stored
 
 BLOCK = 1024
 #: Columns of one fragment when overlaps are counted.
@@ -32,7 +32,7 @@ def size_levels(percent: int, largest: int) -> list[int]:
     """Set sizes at which levels begin: similar sets lie in the same or in neighbouring levels."""
     levels = [1]
     while levels[-1] <= largest:
-        levels.append(levels[-1] * 100 // percent + 1)
+        levels.append(levels[-1] * 10_000 // percent ** 2 + 1)
     return levels
 
 
@@ -43,7 +43,7 @@ def fragments_of(level_end: int, percent: int) -> int:
 
 
 def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
-    """One value per fragment of a sorted set, for its own level and for the next.
+    """One value per fragment of a sorted set, for its own level and, if large enough, for the next.
 
     A fragment without n-grams says little and is left out, unless there are several: then two
     similar sets might agree on nothing else.
@@ -51,7 +51,7 @@ def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray
     level = int(np.searchsorted(levels, len(grams), side="right"))
     sums = np.append(np.uint64(0), np.cumsum(grams))
     out = []
-    for upper in (level, level + 1):
+    for upper in (level, level + 1) if 100 * len(grams) >= percent * levels[level] else (level,):
         count = fragments_of(levels[upper] - 1, percent)
         if not count:
             continue
@@ -106,7 +106,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts and texts without words have no set and are linked with nothing.  Ids must be integers
     and not null.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     levels = size_levels(percent, 1 << 40)
 
@@ -131,15 +130,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield batch.column(0).slice(row, len(texts)), shingle_sets(texts, size)
                 row += len(texts)
 
-    path = scratch_path(spark, "set-profiles")
-    docs.mapInArrow(profile, "id long, n long, d1 long, d2 long").write.parquet(path)
-    profiles = spark.read.parquet(path)
+    profiles = stored(docs.mapInArrow(profile, "id long, n long, d1 long, d2 long"), "set-profiles")
     sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
     firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
     # Dealt out once: the hub of each mark and its other documents meet where the marks already are.
-    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark")).repartition("mark")
+    # The filter is what the join would add to its own side alone, which would then be dealt anew.
+    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark"))
+    marks = marks.where("id is not null and mark is not null").repartition("mark")
     hubs = marks.groupBy("mark").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("mark", "hub")
-    stars = cut_lineage(marks.join(hubs.hint("merge"), "mark").where("id > hub").select("id", "hub").distinct())
+    stars = stored(marks.join(hubs.hint("merge"), "mark").where("id > hub").select("id", "hub").distinct(), "shared-fragments")
     stars = stars.join(firsts.toDF("id", "a"), "id").join(firsts.toDF("hub", "b"), "hub").select("a", "b").where("a != b")
     groups = connected_components(stars)
     groups = groups.union(groups.select("component", "component").distinct())
@@ -165,7 +164,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 found += [(int(ids[a + i]), int(ids[a + j])) for i, j in links_within(sets[a:b], percent)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = dealt.hint("merge").join(docs, "id").groupBy("pack", "low", "high").applyInArrow(verify, "a long, b long")
+    compared = dealt.hint("merge").join(docs, "id").groupBy("pack", "low", "high")
+    links = stored(compared.applyInArrow(verify, "a long, b long"), "similar-pairs")
     linked = connected_components(links)
     members = sets.join(linked, sets["first"] == linked["node"], "left").select(
         "d1", "d2", "n", F.coalesce("component", "first").alias("component_id"))

@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.session import scratch_path
+from flightlab.llm.storage import stored
 
 #: Stands for the end of a text among its words; no word contains white space.
 END = "\n"
@@ -136,9 +136,7 @@ def score_texts(docs: DataFrame, training: Column, pieces_path: str, id_col: str
     spark = docs.sparkSession
     split = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
                         F.explode(tokens(F.col(text_col))).alias("word"))
-    path = scratch_path(spark, "word-counts")
-    split.groupBy("word").agg(F.count("*").alias("n"), F.count_if("training").alias("count")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = stored(split.groupBy("word").agg(F.count("*").alias("n"), F.count_if("training").alias("count")), "word-counts")
     ends = F.when(F.col("word") == END, F.col("count"))
     seen = counts.agg(F.sum("n").alias("all"), F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("distinct"),
                       F.coalesce(F.max(ends), F.lit(0)).alias("ends"),
@@ -165,9 +163,8 @@ def score_texts(docs: DataFrame, training: Column, pieces_path: str, id_col: str
                  pa.array(np.log10((own + 0.5) / (total + 0.5 * (seen["distinct"] + 1)))),
                  pa.array(np.where(ended, np.log10(end_chance), value))], names=["word", "n", "known", "base", "value"])
 
-    path = scratch_path(spark, "word-scores")
-    counts.select("word", "n", "count").mapInArrow(score, "word string, n long, known long, base double, value double").write.parquet(path)
-    scored = spark.read.parquet(path)
+    scored = stored(counts.select("word", "n", "count").mapInArrow(
+        score, "word string, n long, known long, base double, value double"), "word-scores")
     frequent = scored.where(F.col("n") >= (seen["all"] or 0) * FREQUENT_SHARE).drop("n")
     sums = [F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("value").alias("score")]
     placed = split.select("id", "word")

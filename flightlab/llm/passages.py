@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.session import scratch_path
+from flightlab.llm.storage import stored
 
 UNIT_END = re.compile(r"(?<=[.!?])[^\S\n]+|\n")
 
@@ -53,7 +53,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of that name is replaced.  Documents rank by ``id_col``, places within a document by position.
     Null texts stay null and have nothing removed.  Rows with a null id are not compared.
     """
-    spark = docs.sparkSession
     kind = dict(docs.dtypes)[id_col]
 
     def occurrences(batches):
@@ -70,14 +69,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [part.column(0).take(pa.array(rows, pa.int32())), pa.array(places, pa.int32()), pa.array(digests, pa.int64())],
                     names=["id", "place", "digest"])
 
-    path = scratch_path(spark, "text-units")
     given = docs.select(id_col, text_col).dropna()
-    given.mapInArrow(occurrences, f"id {kind}, place int, digest long").write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(given.mapInArrow(occurrences, f"id {kind}, place int, digest long"), "text-units")
     firsts = (found.groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
     later = found.join(firsts, "digest").where(F.struct("id", "place") != F.col("first"))
-    repeats = later.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list("place").alias("repeat_places"))
+    repeats = stored(later.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list("place").alias("repeat_places")), "repeats")
 
     @F.arrow_udf("text string, removed array<struct<start int, end int>>")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
