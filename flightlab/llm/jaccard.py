@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlab.llm.components import connected_components
@@ -42,8 +42,18 @@ def fragments_of(level_end: int, percent: int) -> int:
     return differ + 2 if differ else 0
 
 
-def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
-    """One value per fragment of a sorted set, for its own level and, if large enough, for the next.
+def spare_marks(fragments: int) -> int:
+    """How many shared marks of two similar sets can be done without.
+
+    The differences of two sets fall on fragments at random.  Even if there are as many as the
+    threshold allows, about 35 percent of the fragments stay equal, and in all but a few of a
+    million such pairs at least the number that this returns, 4.5 standard deviations lower.
+    """
+    return max(0, int(0.35 * fragments - 4.5 * 0.31 * fragments ** 0.5) - 1)
+
+
+def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> list[tuple[int, np.ndarray]]:
+    """A mark per fragment of a sorted set, for its own level and, if large enough, for the next.
 
     A fragment without n-grams says little and is left out, unless there are several: then two
     similar sets might agree on nothing else.
@@ -53,15 +63,15 @@ def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray
     out = []
     for upper in (level, level + 1) if 100 * len(grams) >= percent * levels[level] else (level,):
         count = fragments_of(levels[upper] - 1, percent)
-        if not count:
+        if not count or not len(grams):
             continue
         place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         cuts = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
         filled = cuts[1:] > cuts[:-1]
         marks = mix((sums[cuts[1:]] - sums[cuts[:-1]]) * PLACES[0] + np.arange(count, dtype=np.uint64) * PLACES[1]
                     + PLACES[2:3] * np.uint64(upper))
-        out.append(marks if count - filled.sum() > 1 else marks[filled])
-    return np.concatenate(out) if out else grams[:0]
+        out.append((upper, marks if count - filled.sum() > 1 else marks[filled]))
+    return out
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -118,10 +128,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def mark(batches):
         for ids, sets in hashed(batches):
-            found = [signatures(s, percent, levels) for s in sets]
-            ends = np.cumsum([0, *map(len, found)])
-            values = pa.array(np.concatenate(found).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["id", "marks"])
+            found = [(i, upper, marks) for i, s in enumerate(sets) for upper, marks in signatures(s, percent, levels)]
+            if found:
+                owner, upper, marks = zip(*found)
+                ends = np.cumsum([0, *map(len, marks)])
+                values = pa.array(np.concatenate(marks).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(owner)), pa.array(upper, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                    names=["id", "level", "marks"])
 
     def hashed(batches):
         for batch in batches:
@@ -133,12 +147,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     profiles = stored(docs.mapInArrow(profile, "id long, n long, d1 long, d2 long"), "set-profiles")
     sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
     firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
-    # Dealt out once: the hub of each mark and its other documents meet where the marks already are.
+    # Dealt out once: the count of each mark and its documents meet where the marks already are.
     # The filter is what the join would add to its own side alone, which would then be dealt anew.
-    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark"))
+    marks = docs.mapInArrow(mark, "id long, level int, marks array<long>").select("id", "level", F.explode("marks").alias("mark"))
     marks = marks.where("id is not null and mark is not null").repartition("mark")
-    hubs = marks.groupBy("mark").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("mark", "hub")
-    stars = stored(marks.join(hubs.hint("merge"), "mark").where("id > hub").select("id", "hub").distinct(), "shared-fragments")
+    counts = marks.groupBy("mark").agg(F.count_if(F.col("id").isNotNull() & F.col("level").isNotNull()).alias("n")).where("n > 1")
+    shared = marks.join(counts.hint("merge"), "mark")
+    # Similar sets share many marks, so each document can leave out its most common ones: those come
+    # from passages that many otherwise different documents contain.
+    spare = F.array(*(F.lit(spare_marks(fragments_of(end - 1, percent))) for end in levels))
+    common_first = Window.partitionBy("id", "level").orderBy(F.desc("n"), "mark")
+    shared = shared.withColumn("rank", F.row_number().over(common_first)).where(F.col("rank") > F.get(spare, F.col("level")))
+    shared = stored(shared.select("id", "level", "mark"), "shared-fragments")
+    hubs = shared.groupBy("mark").agg(F.min("id").alias("hub"))
+    # The marks of similar sets lead to the same few hubs, chance agreements to one hub each.
+    stars = (shared.join(hubs, "mark").where("id > hub").groupBy("id", "hub", "level").count()
+             .where(F.col("count") > F.get(spare, F.col("level")) / 4).select("id", "hub").distinct())
     stars = stars.join(firsts.toDF("id", "a"), "id").join(firsts.toDF("hub", "b"), "hub").select("a", "b").where("a != b")
     groups = connected_components(stars)
     groups = groups.union(groups.select("component", "component").distinct())
