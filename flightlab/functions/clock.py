@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HHMM_PATTERN = r"^[0-9]{4}$"
+HHMM_PATTERN = r"\A[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

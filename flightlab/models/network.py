@@ -243,7 +243,7 @@ def _train_shard_fn(net_json: str, adam_json: str, steps: int, batch_size: int,
         seen = 0
         b1, b2, eps = 0.9, 0.999, 1e-7
         for _ in range(steps):
-            if pos + batch_size > n and pos > 0:
+            if pos >= n:
                 order = rng.permutation(n)
                 pos = 0
             idx = order[pos:pos + batch_size]

@@ -105,8 +105,8 @@ def event_batches(messages: DataFrame, start, span_seconds: int = 60) -> DataFra
 def parse_event_time(messages: DataFrame) -> DataFrame:
     """EVENT_TIME inside event_data, read as UTC, written back in both text forms."""
     raw = F.get_json_object(F.col("event_data"), "$.EVENT_TIME")
-    trimmed = F.regexp_replace(raw, " UTC$", "")
-    ok = trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    trimmed = F.regexp_replace(raw, r" UTC\z", "")
+    ok = trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     t = F.when(ok, trimmed.try_cast("timestamp_ntz"))
     return messages.select(
         "message_id", t.alias("event_time"),

@@ -14,6 +14,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlab.session import cut_lineage
+
 
 def _as_fraction(p: float) -> Fraction:
     return Fraction(str(p)).limit_denominator(1_000_000)
@@ -33,6 +35,8 @@ def exact_quantiles_from_histogram(hist: DataFrame, value: str, count: str,
     values = (hist.select(F.col(value).alias("v"), F.col(count).cast("long").alias("c"))
               .where(F.col("v").isNotNull()))
     ranged = values.repartitionByRange(partitions, "v").withColumn("pid", F.spark_partition_id())
+    # Range boundaries are drawn anew each time the plan runs; both uses below need the same ones.
+    ranged = cut_lineage(ranged)
     within = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("cum_in", F.sum("c").over(within))
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("part_n"))

@@ -12,7 +12,7 @@ from flightlab.functions import clock
 from flightlab.functions.casts import text_to_double
 from flightlab.operators import airports as ap
 from flightlab.operators import timecorrect as tc
-from flightlab.session import cut_lineage, ensure_parallelism, sized_broadcast
+from flightlab.session import cut_lineage, ensure_parallelism, scratch_path, sized_broadcast
 from flightlab.tables import CLOCK_FIELDS
 
 # Even-odd point-in-polygon test in DuckDB: zone per parsed airport point.
@@ -157,8 +157,12 @@ def airport_timezones(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir))
 
 
-def airport_lookup_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+def airport_lookup_join(spark: SparkSession, sf_dir: str, log_path: str | None = None) -> DataFrame:
+    """Flights with both airports looked up; those with an unknown airport are also logged to ``log_path``."""
     looked = tc.airport_lookup_join(tables.flights(spark, sf_dir), _airport_dimension(spark, sf_dir))
+    (looked.where(F.col("reject_reason").isNotNull())
+     .select("flight_id", "origin_airport_seq_id", "dest_airport_seq_id", "reject_reason")
+     .write.json(log_path or scratch_path(spark, "unknown-airports")))
     return looked.select("flight_id", "origin_airport_seq_id", "dest_airport_seq_id",
                          "origin_lat", "origin_lng", "origin_zone", "dest_lat", "dest_lng", "dest_zone",
                          "reject_reason")
@@ -172,9 +176,10 @@ def parse_hhmm(spark: SparkSession, sf_dir: str) -> DataFrame:
                     bad.cast("int").alias("n_malformed"))
 
 
-def reject_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log of malformed flights; the clean rows are the first output of the operator."""
-    _clean, logged = tc.reject_malformed(tables.flights(spark, sf_dir))
+def reject_malformed(spark: SparkSession, sf_dir: str, clean_path: str | None = None) -> DataFrame:
+    """The log of malformed flights; the clean rows are written to ``clean_path``."""
+    clean, logged = tc.reject_malformed(tables.flights(spark, sf_dir))
+    clean.write.parquet(clean_path or scratch_path(spark, "well-formed-flights"))
     return logged
 
 
@@ -215,8 +220,10 @@ def corrected_flights(spark: SparkSession, sf_dir: str, rollover: bool = True):
     return tc.timezone_correct(flights, _airport_dimension(spark, sf_dir), rollover=rollover)
 
 
-def timezone_correct(spark: SparkSession, sf_dir: str) -> DataFrame:
-    good, _rejects = corrected_flights(spark, sf_dir)
+def timezone_correct(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Flights with times in UTC; those that cannot be corrected are written to ``rejects_path`` with a reason."""
+    good, rejects = corrected_flights(spark, sf_dir)
+    rejects.write.json(rejects_path or scratch_path(spark, "uncorrected-flights"))
     return good.select(*CORRECTED_COLUMNS)
 
 

@@ -294,8 +294,10 @@ def batch_score(spark: SparkSession, sf_dir: str, model_path: str | None = None)
                           rejects_path=model_path + "-rejects")
 
 
-def json_record_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    good, _bad = scan_requests(tables.read_table(spark, sf_dir, "score_requests"))
+def json_record_scan(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed requests; bodies that are no JSON object are written to ``rejects_path`` with a reason."""
+    good, bad = scan_requests(tables.read_table(spark, sf_dir, "score_requests"))
+    bad.write.json(rejects_path or scratch_path(spark, "request-rejects"))
     return good
 
 

@@ -114,8 +114,10 @@ def json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jsonl.json_roundtrip(tables.read_table(spark, sf_dir, "flight_lines"))
 
 
-def jsonl_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    good, _quarantine = jsonl.jsonl_scan(tables.read_table(spark, sf_dir, "flight_lines"))
+def jsonl_scan(spark: SparkSession, sf_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed flight rows; lines that are no JSON object are written to ``rejects_path``."""
+    good, quarantine = jsonl.jsonl_scan(tables.read_table(spark, sf_dir, "flight_lines"))
+    quarantine.write.json(rejects_path or scratch_path(spark, "line-quarantine"))
     return good
 
 

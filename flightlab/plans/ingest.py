@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlab import tables
 from flightlab.operators import records
@@ -44,10 +46,21 @@ def monthly_ingest(spark: SparkSession, sf_dir: str, table_path: str | None = No
 
 
 def latest_flight_records(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
-    """Current row per flight; the result is also upserted into a current table folder."""
+    """Merge the delivered flights into the stored table of current flights and return it.
+
+    Each run adds a version to the table's folder and leaves the earlier ones, so readers never
+    see a half-written table.  Without a path a new table is begun.
+    """
     flights = tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)
     table_path = table_path or scratch_path(spark, "flights-current")
-    current = spark.createDataFrame([], flights.schema)
-    merged = records.upsert_latest(current, flights)
-    merged.write.mode("overwrite").parquet(table_path + "/v1")
-    return spark.read.parquet(table_path + "/v1")
+    try:
+        stored = spark.read.parquet(table_path)
+        version = stored.agg(F.max("version")).first()[0]
+        current = stored.where(F.col("version") == version).drop("version")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, current = 0, spark.createDataFrame([], flights.schema)
+    written = f"{table_path}/version={version + 1}"
+    records.upsert_latest(current, flights).write.parquet(written)
+    return spark.read.parquet(written)

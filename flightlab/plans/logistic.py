@@ -132,7 +132,7 @@ def model_roundtrip(spark: SparkSession, sf_dir: str, model_path: str | None = N
     model_path = model_path or scratch_path(spark, "logistic-model")
     model.write().overwrite().save(model_path)
     other = spark.newSession()
-    loaded = LogisticRegressionModel.load(model_path)
+    loaded = LogisticRegressionModel.read().session(other).load(model_path)
     if lg.model_weights(loaded) != lg.model_weights(model):
         raise AssertionError("loaded model parameters differ from the saved ones")
     holdout = lg.labeled_features(tables.flights(other, sf_dir), tables.traindays(other, sf_dir), "holdout")

@@ -25,7 +25,6 @@ from flightlab.session import ship_package
 LINE_SCHEMA = ("archive_id long, archive_year int, archive_month int, member_name string, "
                "line_no long, line string, error string")
 CHUNK_LINES = 50_000
-MAX_FIELDS = 64
 
 # (output column, CSV header name, Spark type) of an ingested flight row.
 INGEST_FIELDS = [
@@ -115,21 +114,23 @@ def zip_csv_scan(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _fields(line) -> F.Column:
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+def _fields(line, width: int) -> F.Column:
+    schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
                                        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def typed_flight_rows(lines: DataFrame) -> DataFrame:
     """Flight rows from the CSV members of extracted archives (header line decides field positions)."""
     csv_lines = lines.where(F.lower(F.col("member_name")).endswith(".csv"))
-    headers = (csv_lines.where(F.col("line_no") == 1)
+    first_lines = csv_lines.where(F.col("line_no") == 1)
+    width = first_lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    headers = (first_lines
                .select("archive_id", "member_name",
-                       F.transform(_fields(F.col("line")), lambda x: F.upper(F.trim(x))).alias("_hdr")))
+                       F.transform(_fields(F.col("line"), width), lambda x: F.upper(F.trim(x))).alias("_hdr")))
     data = (csv_lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-            .withColumn("_f", _fields(F.col("line"))))
+            .withColumn("_f", _fields(F.col("line"), width)))
     joined = data.join(F.broadcast(headers), ["archive_id", "member_name"], "inner")
     cols = []
     for name, header, spark_type in INGEST_FIELDS:
@@ -137,7 +138,7 @@ def typed_flight_rows(lines: DataFrame) -> DataFrame:
         raw = F.when(F.array_position(F.col("_hdr"), F.lit(header)) > 0, raw)
         raw = F.when(raw != F.lit(""), raw)
         if spark_type == "date":
-            value = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), raw.try_cast("date"))
+            value = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), raw.try_cast("date"))
         elif spark_type == "string":
             value = raw
         else:

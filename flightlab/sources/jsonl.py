@@ -38,9 +38,15 @@ FLIGHT_FIELDS = [
 
 
 def parsed_object(text: Column) -> Column:
-    """The text as a VARIANT when it is one JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{") & v.isNotNull(), v)
+    """The text as a VARIANT when it is one complete JSON object, else NULL.
+
+    The parser ignores what follows a first value.  Text after the object would break the array
+    or the object that it is wrapped in here.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    alone = text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z") & named.isNotNull()
+    return F.when(alone & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_blank_line(text: Column) -> Column:
@@ -51,7 +57,7 @@ def variant_field(v: Column, key: str, spark_type: str) -> Column:
     path = "$." + key if key.isidentifier() else f"$['{key}']"
     if spark_type == "date":
         text = F.try_variant_get(v, path, "string")
-        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
     return F.try_variant_get(v, path, spark_type)
 
 

@@ -1,11 +1,10 @@
 """Continuous forwarding of published event messages to per-topic outputs.
 
-Messages are read in publish order.  Redelivered copies are identical in
-every column, publish time included, so duplicates are dropped within a
-watermark on publish time: state is bounded by the watermark delay, and
-since the input arrives in publish order no message is ever late for it.
-Lateness of the event time (notify_time) plays no part.  The file sink, split
-by topic, is exactly-once across restarts through its checkpoint and log.
+A redelivered copy is recognised by its message id, however late it arrives,
+and no message is dropped for being late.  The state therefore holds every id
+seen; give ``dedupe_delay`` to bound it where messages arrive in publish order.
+The file sink, split by topic, is exactly-once across restarts through its
+checkpoint and log.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def start_forwarding(messages: DataFrame, out_path: str, checkpoint: str, dedupe_delay: str = "1 hour",
+def start_forwarding(messages: DataFrame, out_path: str, checkpoint: str, dedupe_delay: str | None = None,
                      trigger: dict | None = None):
-    distinct = (messages.withWatermark("publish_time", dedupe_delay)
-                .dropDuplicatesWithinWatermark(["message_id"]))
+    distinct = (messages.withWatermark("publish_time", dedupe_delay).dropDuplicatesWithinWatermark(["message_id"])
+                if dedupe_delay else messages.dropDuplicates(["message_id"]))
     return (distinct.writeStream.format("parquet").partitionBy("topic")
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 second"}))
