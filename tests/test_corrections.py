@@ -55,5 +55,5 @@ def test_quantiles_do_not_rely_on_reused_exchanges(spark):
 
 def test_quarantined_lines_are_written(spark, small_dir, tmp_path):
     good = events.jsonl_scan(spark, small_dir, f"file://{tmp_path}/q")
-    total = spark.read.parquet(f"{small_dir}/flight_lines.parquet").count()
-    assert good.count() + spark.read.text(f"file://{tmp_path}/q").count() <= total
+    lines = spark.read.parquet(f"{small_dir}/flight_lines.parquet").where("trim(line) != ''").count()
+    assert good.count() + spark.read.text(f"file://{tmp_path}/q").count() == lines
