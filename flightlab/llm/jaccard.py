@@ -1,10 +1,13 @@
-"""Near-duplicate groups by an exact similarity join over word n-grams.
+"""Near-duplicate groups by a similarity join over word n-grams.
 
 The global order of n-grams (by hash) is cut into fragments.  Two sets that are similar enough
 differ in so few n-grams that they agree completely on at least two fragments; documents that
 share such a fragment are candidates.  Within each group of candidates the overlap of every pair
 is counted fragment by fragment and summed, and pairs over the threshold are linked.
 
+Overlaps are exact, and candidates miss a similar pair with a chance of a few in a million: each
+document leaves out its most common shared fragments, see ``spare_marks``.
+
 Documents with equal sets are compared once.  Large candidate groups are split into blocks of
 documents, so a task never holds more than two blocks; a group of ``n`` distinct near copies
 still costs ``n * n`` comparisons in all.
