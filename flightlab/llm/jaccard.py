@@ -29,6 +29,10 @@ from flightlab.llm.storage import stored
 BLOCK = 1024
 #: Columns of one fragment when overlaps are counted.
 FRAGMENT = 2048
+#: Sets that can differ in at most so many n-grams count as small.
+SMALL = 110
+#: The lowest bits of a mark hold its level.
+LEVEL_BITS = 8
 
 
 def size_levels(percent: int, largest: int) -> list[int]:
@@ -39,23 +43,40 @@ def size_levels(percent: int, largest: int) -> list[int]:
     return levels
 
 
+def differing(level_end: int, percent: int) -> int:
+    """The most n-grams in which two similar sets of at most ``level_end`` n-grams can differ."""
+    return 2 * level_end * (100 - percent) // (100 + percent)
+
+
 def fragments_of(level_end: int, percent: int) -> int:
-    """Fragments for sets of at most ``level_end`` n-grams: two more than similar sets can differ in n-grams."""
-    differ = 2 * level_end * (100 - percent) // (100 + percent)
-    return differ + 2 if differ else 0
+    """Fragments for sets of at most ``level_end`` n-grams: more than similar sets can differ in n-grams.
+
+    Small sets get twice as many, so that similar ones agree on half of their fragments.
+    """
+    differ = differing(level_end, percent)
+    if not differ:
+        return 0
+    return 2 * differ + 2 if differ <= SMALL else differ + 2
 
 
-def spare_marks(fragments: int) -> int:
+def spare_marks(level_end: int, percent: int) -> int:
     """How many shared marks of two similar sets can be done without.
 
-    The differences of two sets fall on fragments at random.  Even if there are as many as the
-    threshold allows, about 35 percent of the fragments stay equal, and in all but a few of a
-    million such pairs at least the number that this returns, 4.5 standard deviations lower.
+    Every difference of two sets spoils one fragment at most.  In large sets the differences fall on
+    fragments at random and often on the same one, so that more fragments stay equal: in all but a
+    few of a million pairs at least the expected number less 4.5 standard deviations.  One mark has to
+    remain, and one more may be that of an empty fragment, which ``signatures`` can leave out.
     """
-    return max(0, int(0.35 * fragments - 4.5 * 0.31 * fragments ** 0.5) - 1)
+    fragments, differ = fragments_of(level_end, percent), differing(level_end, percent)
+    if not fragments:
+        return 0
+    ratio = differ / fragments
+    equal = math.exp(-ratio)
+    spread = math.sqrt(fragments * equal * (1 - equal - equal * ratio))
+    return max(0, max(fragments - differ, int(fragments * equal - 4.5 * spread)) - 2)
 
 
-def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> list[tuple[int, np.ndarray]]:
+def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
     """A mark per fragment of a sorted set, for its own level and, if large enough, for the next.
 
     A fragment without n-grams says little and is left out, unless there are several: then two
@@ -63,7 +84,7 @@ def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> list[tuple
     """
     level = int(np.searchsorted(levels, len(grams), side="right"))
     sums = np.append(np.uint64(0), np.cumsum(grams))
-    out = []
+    out = [grams[:0]]
     for upper in (level, level + 1) if 100 * len(grams) >= percent * levels[level] else (level,):
         count = fragments_of(levels[upper] - 1, percent)
         if not count or not len(grams):
@@ -73,8 +94,9 @@ def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> list[tuple
         filled = cuts[1:] > cuts[:-1]
         marks = mix((sums[cuts[1:]] - sums[cuts[:-1]]) * PLACES[0] + np.arange(count, dtype=np.uint64) * PLACES[1]
                     + PLACES[2:3] * np.uint64(upper))
-        out.append((upper, marks if count - filled.sum() > 1 else marks[filled]))
-    return out
+        marks = (marks >> np.uint64(LEVEL_BITS) << np.uint64(LEVEL_BITS)) | np.uint64(upper)
+        out.append(marks if count - filled.sum() > 1 else marks[filled])
+    return np.concatenate(out)
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -131,14 +153,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def mark(batches):
         for ids, sets in hashed(batches):
-            found = [(i, upper, marks) for i, s in enumerate(sets) for upper, marks in signatures(s, percent, levels)]
-            if found:
-                owner, upper, marks = zip(*found)
-                ends = np.cumsum([0, *map(len, marks)])
-                values = pa.array(np.concatenate(marks).view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner)), pa.array(upper, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                    names=["id", "level", "marks"])
+            marks = [signatures(s, percent, levels) for s in sets]
+            ends = np.cumsum([0, *map(len, marks)])
+            values = pa.array(np.concatenate(marks).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["id", "marks"])
 
     def hashed(batches):
         for batch in batches:
@@ -152,20 +170,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
     # Dealt out once: the count of each mark and its documents meet where the marks already are.
     # The filter is what the join would add to its own side alone, which would then be dealt anew.
-    marks = docs.mapInArrow(mark, "id long, level int, marks array<long>").select("id", "level", F.explode("marks").alias("mark"))
+    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark"))
     marks = marks.where("id is not null and mark is not null").repartition("mark")
-    counts = marks.groupBy("mark").agg(F.count_if(F.col("id").isNotNull() & F.col("level").isNotNull()).alias("n")).where("n > 1")
+    counts = marks.groupBy("mark").agg(F.count_if(F.col("id").isNotNull()).alias("n")).where("n > 1")
     shared = marks.join(counts.hint("merge"), "mark")
     # Similar sets share many marks, so each document can leave out its most common ones: those come
     # from passages that many otherwise different documents contain.
-    spare = F.array(*(F.lit(spare_marks(fragments_of(end - 1, percent))) for end in levels))
+    level = F.col("mark").bitwiseAND((1 << LEVEL_BITS) - 1).cast("int")
+    spare = F.array(*(F.lit(spare_marks(end - 1, percent)) for end in levels))
     common_first = Window.partitionBy("id", "level").orderBy(F.desc("n"), "mark")
-    shared = shared.withColumn("rank", F.row_number().over(common_first)).where(F.col("rank") > F.get(spare, F.col("level")))
-    shared = stored(shared.select("id", "level", "mark"), "shared-fragments")
+    shared = (shared.withColumn("level", level).withColumn("rank", F.row_number().over(common_first))
+              .where(F.col("rank") > F.get(spare, F.col("level"))))
+    shared = stored(shared.select("id", "mark"), "shared-fragments")
     hubs = shared.groupBy("mark").agg(F.min("id").alias("hub"))
-    # The marks of similar sets lead to the same few hubs, chance agreements to one hub each.
-    stars = (shared.join(hubs, "mark").where("id > hub").groupBy("id", "hub", "level").count()
-             .where(F.col("count") > F.get(spare, F.col("level")) / 4).select("id", "hub").distinct())
+    stars = shared.join(hubs, "mark").where("id > hub").select("id", "hub").distinct()
     stars = stars.join(firsts.toDF("id", "a"), "id").join(firsts.toDF("hub", "b"), "hub").select("a", "b").where("a != b")
     groups = connected_components(stars)
     groups = groups.union(groups.select("component", "component").distinct())
