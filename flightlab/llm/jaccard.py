@@ -169,10 +169,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
     firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
     # Dealt out once: the count of each mark and its documents meet where the marks already are.
-    # The filter is what the join would add to its own side alone, which would then be dealt anew.
+    # What would filter only one side of the join (the null test, an uncoalesced ``spare``) would have
+    # that side dealt anew.
     marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark"))
     marks = marks.where("id is not null and mark is not null").repartition("mark")
-    counts = marks.groupBy("mark").agg(F.count_if(F.col("id").isNotNull()).alias("n")).where("n > 1")
+    counts = marks.groupBy("mark").agg(F.count("id").alias("n")).where("n > 1")
     shared = marks.join(counts.hint("merge"), "mark")
     # Similar sets share many marks, so each document can leave out its most common ones: those come
     # from passages that many otherwise different documents contain.
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spare = F.array(*(F.lit(spare_marks(end - 1, percent)) for end in levels))
     common_first = Window.partitionBy("id", "level").orderBy(F.desc("n"), "mark")
     shared = (shared.withColumn("level", level).withColumn("rank", F.row_number().over(common_first))
-              .where(F.col("rank") > F.get(spare, F.col("level"))))
+              .where(F.col("rank") > F.coalesce(F.get(spare, F.col("level")), F.lit(0))))
     shared = stored(shared.select("id", "mark"), "shared-fragments")
     hubs = shared.groupBy("mark").agg(F.min("id").alias("hub"))
     stars = shared.join(hubs, "mark").where("id > hub").select("id", "hub").distinct()
