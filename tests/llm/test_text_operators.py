@@ -111,6 +111,22 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert jaccard.near_duplicates(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_threshold_share_more_marks_than_are_left_out(percent):
+    rng = np.random.default_rng(5)
+    levels = jaccard.size_levels(percent, 1 << 40)
+    for size in [11, 20, 71, 72, 300, 2000, 9000] * 5:
+        own = jaccard.differing(size, percent) // 2
+        grams = np.unique(rng.integers(0, 1 << 63, size + own, dtype=np.uint64) * np.uint64(2))
+        rng.shuffle(grams)
+        a, b = np.sort(grams[:size]), np.sort(grams[own:])
+        assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+        shared = np.intersect1d(jaccard.signatures(a, percent, levels), jaccard.signatures(b, percent, levels))
+        level = int(np.searchsorted(levels, size, side="right"))
+        own_level = (shared & np.uint64((1 << jaccard.LEVEL_BITS) - 1)) == level
+        assert own_level.sum() > jaccard.spare_marks(levels[level] - 1, percent)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(20)] + [(None, 5), (7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
