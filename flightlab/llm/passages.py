@@ -1,49 +1,105 @@
-"""Removal of passages that repeat across documents, by hashing lines and sentences.
+"""Removal of passages that repeat across documents, by hashing lines, sentences and runs of words.
 
-Texts are cut into units at line ends and after sentences.  The digests of the normalised units
-are grouped over all documents, and the earliest occurrence of each stays.  Later occurrences are
-removed where they follow one another over enough words: single short sentences that happen to
-recur are no repeated passage.
+Texts are cut into units at line ends and after sentences.  A passage also repeats if it starts or
+ends within a sentence, so every run of ``least_words`` words counts as well.  The earliest
+occurrence of each unit or run stays.  Later occurrences are removed where they cover enough words
+in a row: single short sentences that happen to recur are no repeated passage.
+
+There is a run for each word, too many to compare them all.  Equal runs have the same least digest
+among the short word groups in them, and few groups are the least of any run.  So these groups and
+the units are compared first, and runs only where their group occurs more than once.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.llm.storage import stored
 
 UNIT_END = re.compile(r"(?<=[.!?])[^\S\n]+|\n")
+WORD = re.compile(r"\S+")
+#: Words in the groups that are compared first, or fewer if the runs are short.
+GROUP_WORDS = 8
+FACTOR = 0x9E3779B97F4A7C15
+#: Texts that are hashed at a time.
+TEXTS = 100
+
+
+class Spans(NamedTuple):
+    """Word spans of several texts: the text's row, the first word's place in it, length, digest and what to compare first."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    words: np.ndarray
+    digests: np.ndarray
+    marks: np.ndarray
+
+
+def digester(words: list[str]) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that gives the 64-bit digests of the word spans with these starts and lengths."""
+    hashes = pd.util.hash_array(np.array(words, dtype=object))
+    powers, inverses = (np.cumprod(np.full(len(words) + 1, f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    return lambda starts, lengths: (sums[starts + lengths] - sums[starts]) * inverses[starts]
+
+
+def spans_of(texts: list[str], least_words: int) -> tuple[Spans, Spans]:
+    """The units, and the runs of ``least_words`` words, of some texts without regard to case and white space."""
+    words, lengths, rows, ends = [], [], [], []
+    for row, text in enumerate(texts):
+        for unit in UNIT_END.split(text):
+            found = unit.lower().split()
+            if found:
+                words += found
+                lengths.append(len(found))
+                rows.append(row)
+        ends.append(len(words))
+    firsts = np.array([0, *ends[:-1]], np.int64)
+    of_span = digester(words)
+    unit_rows, unit_words = np.array(rows, np.int64), np.array(lengths, np.int64)
+    starts = np.cumsum(unit_words) - unit_words
+    digests = of_span(starts, unit_words)
+    units = Spans(unit_rows, starts - firsts[unit_rows], unit_words, digests, digests)
+
+    size = min(GROUP_WORDS, least_words)
+    groups = of_span(np.arange(max(0, len(words) - size + 1)), size)
+    least = np.lib.stride_tricks.sliding_window_view(groups, least_words - size + 1).min(axis=1) if len(words) >= least_words else groups[:0]
+    row_of = np.repeat(np.arange(len(texts)), np.diff([0, *ends]))[:len(least)]
+    starts = np.flatnonzero(np.arange(len(least)) + least_words <= np.array(ends, np.int64)[row_of])
+    row_of = row_of[starts]
+    return units, Spans(row_of, starts - firsts[row_of], np.full(len(starts), least_words), of_span(starts, least_words), ~least[starts])
+
+
+def first_marks(runs: Spans, least_words: int) -> np.ndarray:
+    """Where a new word group becomes the least of the runs.
+
+    One group is in so many runs at most; if the same digest lasts longer, the group itself recurs.
+    """
+    at = np.arange(len(runs.rows))
+    new = np.ones(len(at), bool)
+    new[1:] = (runs.marks[1:] != runs.marks[:-1]) | (runs.rows[1:] != runs.rows[:-1])
+    since = at - np.maximum.accumulate(np.where(new, at, 0))
+    return since % (least_words - min(GROUP_WORDS, least_words) + 1) == 0
 
 
-def units(text: str) -> list[tuple[int, int]]:
-    """The non-blank lines and sentences of a text as (start, end), end exclusive."""
-    cuts = [(0, 0), *(m.span() for m in UNIT_END.finditer(text)), (len(text), len(text))]
-    return [(a, b) for (_, a), (b, _) in zip(cuts, cuts[1:]) if text[a:b].strip()]
-
-
-def digest(unit: str) -> int:
-    """A signed 64-bit digest of a unit without regard to case and white space."""
-    return xxhash.xxh3_64_intdigest(" ".join(unit.lower().split())) - (1 << 63)
-
-
-def repeated_spans(text: str, repeated: set[int], least_words: int) -> list[tuple[int, int]]:
-    """The runs of repeated units with at least ``least_words`` words, each with the space up to the next unit."""
-    spans, run, words = [], [], 0
-    found = units(text)
-    for i, (a, b) in enumerate([*found, (len(text), len(text))]):
-        if i in repeated:
-            run.append(a)
-            words += len(text[a:b].split())
-            continue
-        if run and words >= least_words:
-            spans.append((run[0], a))
-        run, words = [], 0
-    return spans
+def repeated_spans(text: str, repeated: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
+    """The stretches of at least ``least_words`` words covered by repeated spans, each with the space up to the next word."""
+    starts = [m.start() for m in WORD.finditer(text)]
+    edges = np.zeros(len(starts) + 1, np.int64)
+    places, words = np.array(repeated, np.int64).reshape(-1, 2).T
+    np.add.at(edges, places, 1)
+    np.add.at(edges, places + words, -1)
+    changes = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
+    starts.append(len(text))
+    return [(starts[a], starts[b]) for a, b in changes.reshape(-1, 2).tolist() if b - a >= least_words]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 25) -> DataFrame:
@@ -55,32 +111,46 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kind = dict(docs.dtypes)[id_col]
 
-    def occurrences(batches):
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Spans, Spans]]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                rows, places, digests = [], [], []
-                for row, text in enumerate(part.column(1).to_pylist()):
-                    found = units(text)
-                    rows += [row] * len(found)
-                    places += range(len(found))
-                    digests += [digest(text[a:b]) for a, b in found]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int32())), pa.array(places, pa.int32()), pa.array(digests, pa.int64())],
-                    names=["id", "place", "digest"])
-
-    given = docs.select(id_col, text_col).dropna()
-    found = stored(given.mapInArrow(occurrences, f"id {kind}, place int, digest long"), "text-units")
-    firsts = (found.groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
-    later = found.join(firsts, "digest").where(F.struct("id", "place") != F.col("first"))
-    repeats = stored(later.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list("place").alias("repeat_places")), "repeats")
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                yield part, *spans_of(part.column(1).to_pylist(), least_words)
+
+    def marks(batches):
+        for part, units, runs in slices(batches):
+            chosen = first_marks(runs, least_words)
+            rows = np.concatenate([units.rows, runs.rows[chosen]])
+            found = np.concatenate([units.marks, runs.marks[chosen]]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(found)], names=["id", "mark"])
+
+    def occurrences(batches):
+        for part, *both in slices(batches):
+            shared = part.column(2).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            kept = [np.isin(spans.marks, shared) for spans in both]
+            rows, places, words, digests = (np.concatenate([spans[i][k] for spans, k in zip(both, kept)]) for i in range(4))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(words.astype(np.int32)),
+                 pa.array(digests.view(np.int64))], names=["id", "place", "words", "digest"])
+
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    found = stored(given.mapInArrow(marks, f"id {kind}, mark long"), "text-marks")
+    often = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    shared = found.join(often, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    spans = stored(given.join(shared, "id").mapInArrow(occurrences, f"id {kind}, place int, words int, digest long"), "text-spans")
+    firsts = stored(spans.groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("digest", "first"), "first-spans")
+    # A span that overlaps its own first occurrence is part of what stays.
+    later = spans.join(firsts, "digest").where("id != first.id or place >= first.place + words")
+    repeats = stored(later.groupBy(F.col("id").alias("repeat_id")).agg(
+        F.collect_list(F.struct("place", "words")).alias("repeat_places")), "repeats")
 
     @F.arrow_udf("text string, removed array<struct<start int, end int>>")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for text, repeated in zip(texts.to_pylist(), places.to_pylist()):
-            spans = repeated_spans(text, set(repeated), least_words) if text and repeated else []
+        for text, repeated in zip(texts, places):
+            text, repeated = text.as_py(), repeated.as_py()
+            spans = repeated_spans(text, [(r["place"], r["words"]) for r in repeated], least_words) if text and repeated else []
             kept, at = [], 0
             for a, b in spans:
                 kept.append(text[at:a])

@@ -148,6 +148,21 @@ def test_repeated_passage_is_cut_once(spark, odd):
     assert passages.remove_repeats(odd.limit(0)).count() == 0
 
 
+def test_passage_within_sentences_is_cut(spark):
+    ship_package(spark)
+    rng = random.Random(5)
+    # Made-up words; the passage has no whole sentence, and the last text repeats itself.
+
+    def new(n):
+        return " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+
+    passage = f"{new(20)}. {new(20)}"
+    texts = [f"{new(9)} {passage} {new(7)}. {new(30)}", f"{new(12)} {passage.upper()} {new(5)}.", "again " * 60,
+             f"{new(4)}. {' '.join(passage.split()[:24])} {new(3)}"]
+    rows = passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0], texts[1].replace(passage.upper() + " ", ""), " ".join(["again"] * 25), texts[3]]
+
+
 def test_neighbours_equal_brute_force(spark):
     ship_package(spark)
     rng = np.random.default_rng(4)
