@@ -21,12 +21,18 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split())
 OTHER_PARTS = frozenset("nav aside form footer menu dialog".split())
-#: Words in class, id and role attributes that mark a part as something else than the article.
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z0-9])(?:ads?|adverts?|advertisement|sponsor(?:ed)?
-    |promo(?:tion)?|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|sidebar|widgets?|comments?
-    |disqus|respond|share|sharing|social|related|breadcrumbs?|menu|nav|navbar|navigation|pagination|pager|footer|masthead
-    |toolbar|login|search|complementary|contentinfo|dialog)(?![a-z0-9])""", re.I | re.X)
-HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_MARK = """(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|popup|modal|newsletter
+    |subscribe|signup|sidebar|widgets?|comments?|disqus|respond|share|sharing|social|related|breadcrumbs?|menu|nav|navbar
+    |navigation|pagination|pager|footer|masthead|toolbar|login|search|complementary|contentinfo|dialog|hidden)"""
+#: Whole class, id and role names that mark a part as something else than the article, such as "ad" or "cookie-banner".
+MARKS = re.compile(f"{_MARK}(?:[-_]{_MARK})*", re.I | re.X)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+#: Parts whose end tag may be left out, and the start tags that end them.
+IMPLIED_ENDS = {
+    "p": BLOCKS | OTHER_PARTS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
+}
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""a and are as at be by for from in is it of on or that the this to was with
     das dem den der des die ein eine für im ist mit nicht sich und von zu
@@ -37,13 +43,24 @@ LEAST_STOP_WORDS = 0.15
 LEAST_LENGTH = 60
 
 
+def left_out(name: str, attributes: str) -> bool:
+    """Whether a part's attributes hide it, or mark it as something else than the article; no article is marked by a name."""
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key == "style" and NOT_SHOWN.search(value):
+            return True
+        if key in ("class", "id", "role") and name not in ("body", "html", "main", "article") and any(map(MARKS.fullmatch, value.split())):
+            return True
+    return False
+
+
 def blocks(page: str) -> list[tuple[str, float, bool]]:
     """Text, share of linked characters and whether it lies in the page's article, for each block."""
     found: list[tuple[str, float, bool]] = []
     text: list[str] = []
-    linked = depth = article = breaks = 0
+    linked = article = breaks = 0
     link = False
-    skipped = ""        # name of the part that is being left out
+    skipped: list[str] = []     # the part that is being left out, and the open parts within it
     position = 0
 
     def close() -> None:
@@ -70,14 +87,25 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         name, closing = (tag[3] or "").lower(), tag[2] == "/"
         if not name:
             continue
-        if skipped and name in ("article", "main") and not closing and skipped not in ("article", "main") and not article:
-            skipped = ""    # an unclosed part before the article does not swallow it
+        if skipped and name in ("article", "main") and not closing and skipped[0] not in ("article", "main") and not article:
+            skipped.clear()     # an unclosed part before the article does not swallow it
         if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
+            part = name in BLOCKS or name in OTHER_PARTS
+            if closing and name in skipped:
+                while skipped.pop() != name:
+                    pass
+                continue
+            if closing:
+                # The end of a part around it ends what is left out, if that needs no end tag or the article is over.
+                if name in ("article", "main") and article or part and name != "p" and all(s in IMPLIED_ENDS for s in skipped):
+                    skipped.clear()
+            else:
+                while skipped and name in IMPLIED_ENDS.get(skipped[-1], ()):
+                    skipped.pop()
+                if skipped and part and name != "hr":
+                    skipped.append(name)
+            if skipped:
+                continue
         if name == "a":
             link = not closing
         elif name == "br":
@@ -88,10 +116,9 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
             link = False
             if closing:
                 article -= name in ("article", "main") and article > 0
-            elif (name in OTHER_PARTS or name == "header" and not article or MARKS.search(tag[4])
-                  and name not in ("body", "html", "main") or HIDDEN.search(tag[4])):
+            elif name in OTHER_PARTS or name == "header" and not article or left_out(name, tag[4]):
                 if name != "hr":
-                    skipped, depth = name, 1
+                    skipped.append(name)
             else:
                 article += name in ("article", "main")
     add(page[position:])

@@ -188,6 +188,15 @@ def test_page_text_is_the_article():
     assert htmltext.main_text("") == "" and htmltext.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social">{0}</article>', '<div class="has-sidebar">{0}</div>', '<body style="overflow: hidden">{0}',
+    '<article><p class="ad">Buy it{0}</article>', '<article><ul><li class="ad"><p>Buy it<li>{0}</ul></article>',
+    '<article><div><p class="ad">Buy it</div>{0}</article>', '<div class="cookie-banner"><p>Buy<p>it</div>{0}'])
+def test_marked_parts_do_not_take_the_article_along(page):
+    text = "This is the first of the long paragraphs that the article of this page has."
+    assert htmltext.main_text(page.format(f"<p>{text}<p>{text}")) == f"{text}\n{text}"
+
+
 def test_languages_and_quality_on_planted_rows(spark, odd):
     texts = [(f"the cat and the dog number {i}", "en") for i in range(40)] + [(f"der hund und die katze nummer {i}", "de") for i in range(40)]
     docs = spark.createDataFrame(texts, "text string, lang string")
