@@ -46,14 +46,17 @@ def table_of(counts: pd.DataFrame, languages: list[str], smoothing: float) -> tu
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel:
-    """Count words and letter groups over a sample of about ``sample_rows`` labelled documents.
+    """Count words and letter groups over about ``sample_rows`` labelled texts of each language, or all if it has fewer.
 
-    The sample bounds the model's size, and words seen once in it are left to the letter groups.  It is drawn by a hash of the text, so copies count once or
-    not at all alike and a rerun gives the same model.  Rows with a null text or language are ignored.
+    The sample bounds the model's size, and words seen once in it are left to the letter groups.  It
+    is drawn by a hash of the text, so a rerun gives the same model, and copies of a text count once.
+    Rows with a null text or language are ignored.
     """
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.xxhash64("text")
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts"))
+    drawn = F.pmod(place, F.lit(1 << 40)).cast("double") * F.col("texts") < float(sample_rows << 40)
+    sample = docs.join(F.broadcast(sizes), "lang").where((F.col("texts") <= sample_rows) | drawn).select("lang", "text").distinct()
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term")
     words = cut_lineage(sample.select("lang", word).where("term != ''").groupBy("lang", "term").agg(F.count("*").alias("n")))
     padded = F.concat(F.lit(" "), "term", F.lit(" "))

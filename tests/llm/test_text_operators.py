@@ -212,6 +212,14 @@ def test_languages_and_quality_on_planted_rows(spark, odd):
     assert quality.fit(labelled.limit(0).select("quality", quality.text_vector(F.col("text")).alias("vector"))).log_priors == [0.0, 0.0]
 
 
+def test_rare_languages_are_learnt_and_copies_count_once(spark):
+    rows = [(f"the cat and the dog number {i}", "en") for i in range(3000)] + [("copied words", "en")] * 1500 + [("der hund und die katze", "de")] * 2
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    assert language.Scorer(model).classify(["die katze", "the cat"])[0] == ["de", "en"]
+    scores = np.exp(model.word_scores[:, model.languages.index("en")])
+    assert scores[model.words["cat"]] > 0.1 and "copied" not in model.words
+
+
 def test_lattice_sums_over_all_spellings(odd):
     matcher, lengths, scores = lattice.vocabulary(PIECES)
 
