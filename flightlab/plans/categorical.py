@@ -232,6 +232,7 @@ def run_training(spark: SparkSession, sf_dir: str, simple: bool, develop: bool,
         cfg = _config(True)
     elif full_budget:
         cfg = nw.TrainConfig()
+        cfg.steps_per_epoch = max(cfg.steps_per_epoch, math.ceil(train.count() / cfg.batch_size))
     else:
         cfg = _config(False, train.count(), epochs)
     net, history = nw.train_network(train, validation, spec, cfg, log)
@@ -245,10 +246,30 @@ def history_document(history: list[dict]) -> dict:
     return {k: [h[k] for h in history] for k in keys}
 
 
+_RUNS: dict[tuple, tuple[nw.Network, list[dict]]] = {}
+
+
+def shared_training(spark: SparkSession, sf_dir: str, simple: bool, develop: bool, out_path: str) -> list[dict]:
+    """The history of a training run, which is made once per application as long as the flights' files stay the same.
+
+    Without ``develop`` an epoch has the full number of steps, or more if the training split needs
+    them.  The model and the history are saved below ``out_path`` each time.
+    """
+    files = tables.flights(spark, sf_dir).select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")).distinct()
+    key = (spark.sparkContext.applicationId, sf_dir, simple, develop, files.agg(F.bit_xor("file")).first()[0])
+    if key in _RUNS:
+        net, history = _RUNS[key]
+        nw.save_network(spark, net, out_path + "/model")
+        write_json_document(spark, history_document(history), out_path + "/history")
+    else:
+        _RUNS[key] = run_training(spark, sf_dir, simple, develop, out_path, full_budget=True)
+    return _RUNS[key][1]
+
+
 def training_history(spark: SparkSession, sf_dir: str, simple: bool = True, develop: bool = True,
                      out_path: str | None = None) -> DataFrame:
-    _net, history = run_training(spark, sf_dir, simple, develop, out_path or scratch_path(spark, "training"))
-    return _history_frame(spark, history)
+    return _history_frame(spark, shared_training(spark, sf_dir, simple, develop, out_path or scratch_path(spark, "training")))
 
 
 def training_stop(spark: SparkSession, sf_dir: str, simple: bool = True, develop: bool = True,
@@ -314,13 +335,13 @@ def categorical_model_train(spark: SparkSession, sf_dir: str, simple: bool = Fal
     return spark.read.parquet(out_path + "/scores")
 
 
-def metrics_json_sink(spark: SparkSession, sf_dir: str, out_path: str | None = None) -> DataFrame:
+def metrics_json_sink(spark: SparkSession, sf_dir: str, out_path: str | None = None, develop: bool = True) -> DataFrame:
     """Write the evaluation figures and a training history as JSON documents; return both texts."""
     out_path = out_path or scratch_path(spark, "metrics")
     holdout = lg.predict_probability(
         lg.labeled_features(tables.flights(spark, sf_dir), tables.traindays(spark, sf_dir), "holdout"))
     evaluation = lg.threshold_evaluation(holdout).first().asDict()
-    _net, history = run_training(spark, sf_dir, simple=True, develop=True, out_path=out_path + "/run")
+    history = shared_training(spark, sf_dir, simple=True, develop=develop, out_path=out_path + "/run")
     docs = {"evaluation": evaluation, "history": history_document(history)}
     for name, doc in docs.items():
         write_json_document(spark, doc, f"{out_path}/{name}")
