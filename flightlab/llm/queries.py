@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlab.llm import bpe, htmltext, jaccard, language, lattice, neighbours, outliers, packing, passages, quality
+from flightlab.llm import (bpe, decontaminate, hardnegatives, htmltext, jaccard, language, lattice, neighbours, outliers, packing,
+                           passages, quality, whitening)
+from flightlab.llm.storage import stored
+from flightlab.llm.vectors import usable_vectors
 from flightlab.session import cut_lineage, ensure_parallelism, ship_package
 
 
@@ -97,3 +100,49 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold_of("doc_id", 5) == 1
     return lattice.score_texts(docs, ~held_out, pieces).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, by windows of ten words."""
+    found = decontaminate.find_items(table(spark, folder, "documents", "doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("found_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found_items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def whole_numbers(vector: Column) -> Column:
+    """A vector's components in steps of 1/256, rounded down."""
+    return F.transform(vector, lambda c: F.floor(c.cast("double") * 256))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 100.
+
+    Where the id is divisible by 7, the label moves on to the next of ten, so labels hold some noise.
+    """
+    rows = table(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    rows = rows.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    usable = usable_vectors(rows, F.col("embedding")).withColumn("embedding", whole_numbers(F.col("embedding")))
+    return hardnegatives.mine(usable, F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in the first four whitened components, fitted on the distinct vectors.
+
+    ``deviation`` is the squared distance from the mean of the distinct vectors, times the square of
+    their number; it is exact, and null if it exceeds the range of a long.
+    """
+    rows = usable_vectors(table(spark, folder, "embeddings", "vec_id", "embedding"), F.col("embedding"))
+    rows = rows.select("vec_id", whole_numbers(F.col("embedding")).alias("x"))
+    distinct = stored(rows.select("x").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, "x")
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<long>")
+    add = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
+    wide = lambda value: F.lit(value).cast("decimal(38,0)") if isinstance(value, int) else value.cast("decimal(38,0)")
+    squares, products = add(F.transform("x", lambda a: a * a)), add(F.zip_with("x", sums, lambda a, s: a * s))
+    # The sum of (n * x - sum)^2, multiplied out so that only three products need wide numbers.
+    deviation = wide(model.n * model.n) * squares - wide(2 * model.n) * products + wide(sum(int(s) ** 2 for s in model.sums))
+    values = rows.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(model.transform(F.col("x"))).alias("place", "whitened"))
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)).cast("array<double>")
+    return values.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                         F.get(explained, F.col("place")).alias("explained"),
+                         F.lit(model.identity_error(distinct, "x")).alias("identity_error"))
