@@ -11,7 +11,10 @@ from flightlab import tables
 from flightlab.functions import clock
 from flightlab.functions.casts import text_to_double
 from flightlab.operators import airports as ap
+from flightlab.operators import recent_delays
 from flightlab.operators import timecorrect as tc
+from flightlab.operators.records import latest_records
+from flightlab.plans.ingest import LATEST_FLIGHT_RECORDS_SQL
 from flightlab.session import cut_lineage, ensure_parallelism, scratch_path, sized_broadcast
 from flightlab.tables import CLOCK_FIELDS
 
@@ -343,3 +346,32 @@ SELECT flight_id, dep_time, """ + ", ".join(
     for c in ["wheels_off", "wheels_on", "crs_arr_time", "arr_time"]) + """ AS INTEGER) AS n_rolled
 FROM conv
 """
+
+
+RECENT_DELAY_FEATURES_SQL = "WITH corrected AS (" + TIMEZONE_CORRECT_SQL.replace("FROM flights f ", f"FROM ({LATEST_FLIGHT_RECORDS_SQL}) f ") + """),
+f AS (
+  SELECT *, left_at + (arr_time - dep_time) AS arrived_at
+  FROM (SELECT *, crs_dep_time + to_microseconds(CAST(dep_delay * 60000000 AS BIGINT)) AS left_at FROM corrected)
+  WHERE left_at IS NOT NULL
+),
+departed AS (
+  SELECT a.flight_id, count(*) AS n, avg(b.dep_delay) AS mean
+  FROM f a JOIN f b ON a.origin_airport_seq_id = b.origin_airport_seq_id
+   AND b.left_at >= a.left_at - INTERVAL 60 MINUTE AND b.left_at < a.left_at GROUP BY 1
+),
+arrived AS (
+  SELECT a.flight_id, count(*) AS n, avg(b.arr_delay) AS mean
+  FROM f a JOIN f b ON a.dest_airport_seq_id = b.dest_airport_seq_id AND b.arr_delay IS NOT NULL
+   AND b.arrived_at >= a.left_at - INTERVAL 60 MINUTE AND b.arrived_at < a.left_at GROUP BY 1
+)
+SELECT f.flight_id, f.left_at, coalesce(departed.n, 0) AS n_origin, departed.mean AS avg_dep_delay,
+       coalesce(arrived.n, 0) AS n_dest, arrived.mean AS avg_arr_delay
+FROM f LEFT JOIN departed USING (flight_id) LEFT JOIN arrived USING (flight_id)
+"""
+
+
+def recent_delay_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every flight, the delays of the hour before it left at both of its airports."""
+    current = latest_records(ensure_parallelism(tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)))
+    corrected, _rejects = tc.timezone_correct(current, _airport_dimension(spark, sf_dir))
+    return recent_delays.recent_delay_features(corrected)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab import tables
-from flightlab.operators import records
 from flightlab.session import scratch_path
 from flightlab.sources import archives as arc
+from flightlab.sources.current_table import CurrentTable
 
 DEFAULT_ARCHIVE_BASE = "https://example.org/ontime/On_Time_Performance"
 
@@ -25,6 +24,21 @@ SELECT * EXCLUDE (rk) FROM (
   FROM flights) WHERE rk = 1
 """
 
+CURRENT_FLIGHTS_REFRESH_SQL = """
+WITH delivered AS (SELECT DISTINCT * FROM flights),
+compared AS (
+  SELECT *, lag(delivered) OVER (PARTITION BY flight_id ORDER BY archive_year, archive_month) AS earlier
+  FROM (SELECT flight_id, archive_year, archive_month,
+               CAST(struct_pack(* COLUMNS(* EXCLUDE (flight_id, archive_year, archive_month))) AS VARCHAR) AS delivered FROM delivered)
+),
+counted AS (
+  SELECT archive_year, archive_month, count(*) AS delivered, count(*) FILTER (WHERE earlier IS NULL) AS inserted,
+         count(*) FILTER (WHERE earlier <> delivered) AS updated, count(*) FILTER (WHERE earlier = delivered) AS unchanged
+  FROM compared GROUP BY ALL
+)
+SELECT *, CAST(sum(inserted) OVER (ORDER BY archive_year, archive_month) AS BIGINT) AS stored FROM counted
+"""
+
 
 def archive_url(spark: SparkSession, sf_dir: str, base: str = DEFAULT_ARCHIVE_BASE) -> DataFrame:
     return arc.archive_url(tables.read_table(spark, sf_dir, "flight_archives"), base)
@@ -45,22 +59,32 @@ def monthly_ingest(spark: SparkSession, sf_dir: str, table_path: str | None = No
         "archive_id", "line_no", "archive_year", "archive_month", *[n for n, _h, _t in arc.INGEST_FIELDS])
 
 
+def current_table(spark: SparkSession, flights: DataFrame, table_path: str | None) -> CurrentTable:
+    return CurrentTable(spark, table_path or scratch_path(spark, "flights-current"), flights.schema)
+
+
 def latest_flight_records(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the delivered flights into the stored table of current flights and return it.
 
-    Each run adds a version to the table's folder and leaves the earlier ones, so readers never
-    see a half-written table.  Without a path a new table is begun.
+    Without a path a new table is begun.
+    """
+    flights = tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)
+    table = current_table(spark, flights, table_path)
+    table.merge(flights, "all")
+    return table.read()
+
+
+def current_flights_refresh(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
+    """Apply the monthly deliveries to the stored table in order and return what each one changed.
+
+    Deliveries that the table already has are skipped, so a run that failed midway is simply repeated.
     """
     flights = tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)
-    table_path = table_path or scratch_path(spark, "flights-current")
-    try:
-        stored = spark.read.parquet(table_path)
-        version = stored.agg(F.max("version")).first()[0]
-        current = stored.where(F.col("version") == version).drop("version")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        version, current = 0, spark.createDataFrame([], flights.schema)
-    written = f"{table_path}/version={version + 1}"
-    records.upsert_latest(current, flights).write.parquet(written)
-    return spark.read.parquet(written)
+    table = current_table(spark, flights, table_path)
+    done = {r["delivery"] for r in table.versions().select("delivery").collect()}
+    for year, month in sorted(map(tuple, flights.select("archive_year", "archive_month").distinct().collect())):
+        if f"{year}-{month}" not in done:
+            table.merge(flights.where((F.col("archive_year") == year) & (F.col("archive_month") == month)), f"{year}-{month}")
+    part = lambda i: F.split("delivery", "-")[i].cast("int")
+    return table.versions().select(part(0).alias("archive_year"), part(1).alias("archive_month"), "delivered", "inserted", "updated",
+                                   "unchanged", "stored")

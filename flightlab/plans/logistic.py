@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlab import tables
 from flightlab.models import logistic as lg
+from flightlab.models.walk_forward import evaluate_months
 from flightlab.operators import filters as flt
 from flightlab.session import scratch_path
 from flightlab.sources.sinks import write_json_document
@@ -167,3 +168,10 @@ def response_curve(spark: SparkSession, sf_dir: str, dep_delay: float = 20.0, ta
     grid = spark.range(start, stop, step).select(F.col("id").cast("double").alias("distance"))
     feats = F.array(F.lit(float(dep_delay)), F.lit(float(taxi_out)), F.col("distance"))
     return grid.select("distance", lg.probability(w, feats).alias("p"))
+
+
+def walk_forward_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the model would have decided in each month, had it been fitted on all months before."""
+    rows = flt.completed(tables.flights(spark, sf_dir)).dropna(subset=["fl_date", "arr_delay", *lg.FEATURES])
+    return evaluate_months(rows.select(F.trunc("fl_date", "month").alias("month"),
+                                       (F.col("arr_delay") < flt.LATE_MINUTES).cast("double").alias("label"), *lg.FEATURES))

@@ -61,6 +61,12 @@ def variant_field(v: Column, key: str, spark_type: str) -> Column:
     return F.try_variant_get(v, path, spark_type)
 
 
+def number_field(v: Column, key: str) -> Column:
+    """The field as a double if it is a JSON number, else NULL; text that looks like a number is none."""
+    value = F.try_variant_get(v, f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), value.try_cast("double"))
+
+
 def jsonl_scan(lines: DataFrame, line_col: str = "line", id_col: str = "line_id",
                fields=FLIGHT_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Return (typed flight rows, quarantined lines).

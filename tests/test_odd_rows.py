@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from flightlab.plans import airports, categorical, decision, events, explore, ingest, logistic
+from flightlab.plans import airports, categorical, decision, events, explore, ingest, logistic, reports
 from tests.conftest import TABLES, assert_same_rows, data_root
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     (categorical.hash_bucket, categorical.HASH_BUCKET_SQL),
     (categorical.dense_features, categorical.DENSE_FEATURES_SQL),
     (ingest.latest_flight_records, ingest.LATEST_FLIGHT_RECORDS_SQL),
+    (airports.recent_delay_features, airports.RECENT_DELAY_FEATURES_SQL),
+    (reports.punctuality_report, reports.PUNCTUALITY_REPORT_SQL),
 ]
 
 
