@@ -31,6 +31,8 @@ from flightlab.llm.hashing import stretch_hashes, text_slices
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Distinct stretches of text that a process remembers, about 50 bytes each.
 CACHE_ENTRIES = 2_000_000
+#: Pairs of tokens whose compatibility a process remembers.
+PAIR_ENTRIES = 1_000_000
 NEVER = 1 << 40
 
 
@@ -109,7 +111,7 @@ class BpeCodec:
             if b and i not in self.special.values():
                 self.matcher.add_word(b.decode("latin-1"), i)
         self.matcher.make_automaton()
-        self.pairs: dict[int, bool] = {}
+        self.forget_pairs()
         # Merges word by word in rank order; ids rise with the rank in this kind of vocabulary.
         self.merger = tiktoken.Encoding("words", pat_str=r"[\s\S]+", special_tokens={}, mergeable_ranks={
             b: i for i, b in enumerate(self.token_bytes) if b and i not in self.special.values()})
@@ -155,21 +157,25 @@ class BpeCodec:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         codes = ids[inside] * self.size + ids[inside + 1]
         distinct, back = np.unique(codes, return_inverse=True)
-        new = np.array([c for c in distinct.tolist() if c not in self.pairs], dtype=np.int64)
+        new = distinct[self.pair_keys[np.searchsorted(self.pair_keys, distinct)] != distinct]
         if len(new):
-            if len(self.pairs) > 4 * CACHE_ENTRIES:
-                self.pairs.clear()
+            if len(self.pair_keys) > PAIR_ENTRIES:
+                self.forget_pairs()
                 new = distinct
             clash = self.crossing(new // self.size, new % self.size, np.full(len(new), NEVER))
-            self.pairs.update(zip(new.tolist(), clash.tolist()))
-        if len(distinct):
-            clash = np.fromiter(map(self.pairs.__getitem__, distinct.tolist()), dtype=bool, count=len(distinct))
-            good[owner[inside[clash[back]]]] = False
+            place = np.searchsorted(self.pair_keys, new)
+            self.pair_keys, self.pair_clashes = np.insert(self.pair_keys, place, new), np.insert(self.pair_clashes, place, clash)
+        clash = self.pair_clashes[np.searchsorted(self.pair_keys, distinct)]
+        good[owner[inside[clash[back]]]] = False
         cuts = np.searchsorted(owner, np.arange(len(raw) + 1)) * 4
         flat, cuts = ids.astype("<u4").tobytes(), cuts.tolist()
         return [flat[cuts[i]:cuts[i + 1]] if ok else array("I", self.merger.encode_ordinary(words[i])).tobytes()
                 for i, ok in enumerate(good.tolist())]
 
+    def forget_pairs(self) -> None:
+        """Empty the table of tested pairs; its last entry is above every pair."""
+        self.pair_keys, self.pair_clashes = np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=bool)
+
     def learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of stretches of text that the split into words treats like texts of their own."""
         out = [b""] * len(pieces)

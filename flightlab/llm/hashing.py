@@ -27,7 +27,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def powers(n: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     """The first ``n`` powers of an odd number, modulo 2**64."""
     if len(_POWERS.get(base, ())) < n:
-        _POWERS[base] = np.cumprod(np.append(np.uint64(1), np.full(max(n, 1 << 22), base, dtype=np.uint64)))
+        _POWERS[base] = np.cumprod(np.append(np.uint64(1), np.full(max(n, 1 << 21), base, dtype=np.uint64)))
     return _POWERS[base][:n]
 
 
@@ -36,7 +36,7 @@ def inverse_powers(n: int) -> np.ndarray:
     return powers(n, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 4_000_000):
+def text_slices(texts: pa.Array, most_bytes: int = 1_500_000):
     """Lists of consecutive UTF-8 texts of bounded total size (null: empty); a longer text makes a list of its own."""
     out, size = [], 0
     for text in texts.cast(pa.binary()).to_pylist():

@@ -24,8 +24,11 @@ OTHER_PARTS = frozenset("nav aside form footer menu dialog".split())
 _MARK = """(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|notices?|popup|modal|newsletter
     |subscribe|signup|sidebar|widgets?|comments?|disqus|respond|share|sharing|social|related|breadcrumbs?|menu|nav|navbar
     |navigation|pagination|pager|footer|masthead|toolbar|login|search|complementary|contentinfo|dialog|hidden)"""
-#: Whole class, id and role names that mark a part as something else than the article, such as "ad" or "cookie-banner".
-MARKS = re.compile(f"{_MARK}(?:[-_]{_MARK})*", re.I | re.X)
+#: Words that say nothing about a part's purpose, and headers that are not an article's.
+_NEUTRAL = "(?:list|area|site|page|global|left|right|top|bottom|main|primary|slot|box|user|posts?|links|wrap(?:per)?|container|section|block|inner|outer)"
+_HEADER = "(?:site|page|global|top)[-_]header"
+#: Whole class, id and role names that mark a part as something else than the article, such as "ad" or "left-sidebar".
+MARKS = re.compile(f"(?:{_NEUTRAL}[-_])*{_MARK}(?:[-_](?:{_MARK}|{_NEUTRAL}))*|{_HEADER}", re.I | re.X)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 #: Parts whose end tag may be left out, and the start tags that end them.
@@ -131,11 +134,14 @@ def main_text(page: str) -> str:
     parts = blocks(page)
     if any(inside for _, _, inside in parts):
         parts = [p for p in parts if p[2]]
-    labels: list[bool | None] = []
+    usual = []
     for text, links, _ in parts:
         words = text.lower().split()
-        usual = sum(w in STOP_WORDS for w in words) / len(words) >= LEAST_STOP_WORDS
-        labels.append(False if links > MOST_LINKS else True if usual and len(text) >= LEAST_LENGTH else None)
+        usual.append(links <= MOST_LINKS and len(text) >= LEAST_LENGTH and sum(w in STOP_WORDS for w in words) / len(words) >= LEAST_STOP_WORDS)
+    if not any(usual):
+        # The page may be in a language whose stop words are not known; length and links decide alone.
+        usual = [len(text) >= LEAST_LENGTH for text, _, _ in parts]
+    labels = [False if links > MOST_LINKS else True if long else None for (_, links, _), long in zip(parts, usual)]
     # Distance to, and label of, the last decided block on either side; on equal distance text wins.
     sides = []
     for order in (range(len(parts)), range(len(parts) - 1, -1, -1)):

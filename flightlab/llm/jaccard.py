@@ -5,8 +5,8 @@ differ in so few n-grams that they agree completely on at least two fragments; d
 share such a fragment are candidates.  Within each group of candidates the overlap of every pair
 is counted fragment by fragment and summed, and pairs over the threshold are linked.
 
-Overlaps are exact, and candidates miss a similar pair with a chance of a few in a million: each
-document leaves out its most common shared fragments, see ``spare_marks``.
+No similar pair is missed.  Each document leaves out its most common shared fragments, but no more
+than two similar documents can do without, see ``spare_marks``.
 
 Documents with equal sets are compared once.  Large candidate groups are split into blocks of
 documents, so a task never holds more than two blocks; a group of ``n`` distinct near copies
@@ -26,11 +26,10 @@ from flightlab.llm.components import connected_components
 from flightlab.llm.hashing import PLACES, mix, shingle_sets, text_slices
 from flightlab.llm.storage import stored
 
-BLOCK = 1024
+#: Documents, and n-grams, of a block of candidates.
+BLOCK, BLOCK_GRAMS = 1024, 1 << 18
 #: Columns of one fragment when overlaps are counted.
 FRAGMENT = 2048
-#: Sets that can differ in at most so many n-grams count as small.
-SMALL = 110
 #: The lowest bits of a mark hold its level.
 LEVEL_BITS = 8
 
@@ -49,31 +48,19 @@ def differing(level_end: int, percent: int) -> int:
 
 
 def fragments_of(level_end: int, percent: int) -> int:
-    """Fragments for sets of at most ``level_end`` n-grams: more than similar sets can differ in n-grams.
-
-    Small sets get twice as many, so that similar ones agree on half of their fragments.
-    """
+    """Fragments for sets of at most ``level_end`` n-grams: so many that similar sets agree on half of them."""
     differ = differing(level_end, percent)
-    if not differ:
-        return 0
-    return 2 * differ + 2 if differ <= SMALL else differ + 2
+    return 2 * differ + 2 if differ else 0
 
 
 def spare_marks(level_end: int, percent: int) -> int:
-    """How many shared marks of two similar sets can be done without.
+    """How many of the marks that two similar sets share can always be done without.
 
-    Every difference of two sets spoils one fragment at most.  In large sets the differences fall on
-    fragments at random and often on the same one, so that more fragments stay equal: in all but a
-    few of a million pairs at least the expected number less 4.5 standard deviations.  One mark has to
-    remain, and one more may be that of an empty fragment, which ``signatures`` can leave out.
+    Every difference of two sets spoils one fragment at most.  One mark has to remain, and one more
+    may be that of an empty fragment, which ``signatures`` can leave out.  Two documents that leave
+    out their most common marks leave out the same ones of those they share.
     """
-    fragments, differ = fragments_of(level_end, percent), differing(level_end, percent)
-    if not fragments:
-        return 0
-    ratio = differ / fragments
-    equal = math.exp(-ratio)
-    spread = math.sqrt(fragments * equal * (1 - equal - equal * ratio))
-    return max(0, max(fragments - differ, int(fragments * equal - 4.5 * spread)) - 2)
+    return max(0, fragments_of(level_end, percent) - differing(level_end, percent) - 2)
 
 
 def signatures(grams: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
@@ -189,8 +176,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(stars)
     groups = groups.union(groups.select("component", "component").distinct())
 
-    sized = groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "component")
-    packs = max(1, math.ceil(sized.count() / BLOCK))
+    # Blocks and packs are bounded by documents and by n-grams, so long texts don't fill a task's memory.
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_GRAMS))
+    weighed = groups.join(profiles.select("id", "n"), F.col("node") == F.col("id")).select("node", "component", "n")
+    sized = groups.join(weighed.groupBy("component").agg(parts.alias("blocks")), "component")
+    packs = max(1, weighed.agg(parts).first()[0] or 1)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     # A split group meets itself block by block; whole groups share tasks.
     dealt = sized.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(

@@ -7,21 +7,23 @@ that no language knows is scored by its longest letter groups that are known.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlab.session import cut_lineage
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GROUP = 5
 UNDETERMINED = "und"
+#: Texts that every language has in the fitting sample, however many languages there are.
+LEAST_TEXTS = 200
 #: Distinct unknown words that a process remembers the scores of.
 REMEMBERED = 500_000
 
@@ -46,17 +48,20 @@ def table_of(counts: pd.DataFrame, languages: list[str], smoothing: float) -> tu
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 20_000) -> LanguageModel:
-    """Count words and letter groups over about ``sample_rows`` labelled texts of each language, or all if it has fewer.
+    """Count words and letter groups over a sample of about ``sample_rows`` labelled texts.
 
-    The sample bounds the model's size, and words seen once in it are left to the letter groups.  It
-    is drawn by a hash of the text, so a rerun gives the same model, and copies of a text count once.
-    Rows with a null text or language are ignored.
+    The languages share the sample equally, with at least ``LEAST_TEXTS`` each, or all texts of a
+    language that has fewer.  The sample bounds the model's size, and words seen once in it are left
+    to the letter groups.  It is drawn by a hash of the text, so a rerun gives the same model, and
+    copies of a text count once.  Rows with a null text or language are ignored.  Without any usable
+    row the model has no languages, and every text is undetermined.
     """
     docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     place = F.xxhash64("text")
     sizes = docs.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts"))
-    drawn = F.pmod(place, F.lit(1 << 40)).cast("double") * F.col("texts") < float(sample_rows << 40)
-    sample = docs.join(F.broadcast(sizes), "lang").where((F.col("texts") <= sample_rows) | drawn).select("lang", "text").distinct()
+    share = max(sample_rows // max(1, sizes.count()), LEAST_TEXTS)
+    drawn = F.pmod(place, F.lit(1 << 40)).cast("double") * F.col("texts") < float(share << 40)
+    sample = docs.join(F.broadcast(sizes), "lang").where((F.col("texts") <= share) | drawn).select("lang", "text").distinct()
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term")
     words = cut_lineage(sample.select("lang", word).where("term != ''").groupBy("lang", "term").agg(F.count("*").alias("n")))
     padded = F.concat(F.lit(" "), "term", F.lit(" "))
@@ -64,10 +69,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_
         F.sequence(F.lit(1), F.lit(LONGEST_GROUP)),
         lambda size: F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))),
                                  lambda at: F.substring(padded, at, size))))).alias("term")
-    groups = words.select("lang", "n", group).groupBy("lang", "term").agg(F.sum("n").alias("n")).toPandas()
+    groups = words.select("lang", "n", group).groupBy("lang", "term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     often = words.groupBy("term").agg(F.sum("n").alias("all")).where("all >= 2").select("term")
-    words = words.join(often, "term").toPandas()
+    words = words.join(often, "term").toArrow().to_pandas()
     languages = sorted(groups["lang"].unique())
+    if not languages:
+        return LanguageModel([], {}, np.zeros((1, 0), np.float32), {}, np.zeros((1, 0), np.float32))
     return LanguageModel(languages, *table_of(words, languages, 0.5), *table_of(groups, languages, 0.5))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.llm.storage import stored
+from flightlab.llm.storage import emptied, skewed_join, stored
 
 UNIT_END = re.compile(r"(?<=[.!?])[^\S\n]+|\n")
 WORD = re.compile(r"\S+")
@@ -135,15 +135,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     found = stored(given.mapInArrow(marks, f"id {kind}, mark long"), "text-marks")
-    often = found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    shared = found.join(often, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    often = stored(found.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"), "shared-marks")
+    shared = skewed_join(found, often, "mark", found.count()).groupBy("id").agg(F.collect_set("mark").alias("marks"))
     spans = stored(given.join(shared, "id").mapInArrow(occurrences, f"id {kind}, place int, words int, digest long"), "text-spans")
+    emptied(found)
     firsts = stored(spans.groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select("digest", "first"), "first-spans")
+                    .where("n > 1"), "first-spans")
     # A span that overlaps its own first occurrence is part of what stays.
-    later = spans.join(firsts, "digest").where("id != first.id or place >= first.place + words")
+    later = skewed_join(spans, firsts, "digest", spans.count()).where("id != first.id or place >= first.place + words")
     repeats = stored(later.groupBy(F.col("id").alias("repeat_id")).agg(
         F.collect_list(F.struct("place", "words")).alias("repeat_places")), "repeats")
+    emptied(spans)
 
     @F.arrow_udf("text string, removed array<struct<start int, end int>>")
     def without(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -161,6 +163,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             [("start", pa.int32()), ("end", pa.int32())])))]))
 
     joined = docs.drop("removed").join(repeats, docs[id_col] == F.col("repeat_id"), "left")
-    cut = joined.withColumn("cut_text", without(F.col(text_col), F.col("repeat_places")))
-    return cut.select(*(F.col("cut_text.text").alias(c) if c == text_col else F.col(c) for c in docs.drop("removed").columns),
-                      F.col("cut_text.removed").alias("removed"))
+    # Texts without repeats don't travel to Python.
+    touched = F.col("repeat_places").isNotNull()
+    cut = joined.withColumn("cut_text", without(F.when(touched, F.col(text_col)), F.col("repeat_places")))
+    text = F.when(touched, F.col("cut_text.text")).otherwise(F.col(text_col)).alias(text_col)
+    return cut.select(*(text if c == text_col else F.col(c) for c in docs.drop("removed").columns), F.col("cut_text.removed").alias("removed"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightlab.session import scratch_path
 
+#: Keys with at least this share of all rows are broadcast in a skewed join, so there are at most as many as its inverse.
+COMMON_SHARE = 1 / 4096
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,3 +28,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.parquet(path)
+
+
+def emptied(table: DataFrame) -> None:
+    """Free the space of a table that ``stored`` returned and that no later step reads."""
+    folder = os.path.dirname(table.inputFiles()[0])
+    table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(folder)
+
+
+def skewed_join(rows: DataFrame, keys: DataFrame, column: str, n: int) -> DataFrame:
+    """``rows`` joined to ``keys``, which has each key of ``column`` once and in ``n`` how many of the ``n`` rows have it.
+
+    Very common keys are broadcast, so their rows stay where they are.  There are few of them: each
+    has a fixed share of all rows.
+    """
+    common = F.broadcast(keys.where(F.col("n") >= n * COMMON_SHARE))
+    rare = keys.where(F.col("n") < n * COMMON_SHARE)
+    return rows.join(common, column).unionByName(rows.join(common, column, "left_anti").join(rare, column))

@@ -197,12 +197,30 @@ def test_marked_parts_do_not_take_the_article_along(page):
     assert htmltext.main_text(page.format(f"<p>{text}<p>{text}")) == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("text", [
+    "La notte scorsa una forte pioggia ha colpito tutta la regione, allagando strade, cantine e campi coltivati.",
+    "Wczoraj wieczorem silny deszcz zalał ulice miasta, a strażacy pracowali przez całą noc bez przerwy.",
+    "昨夜の大雨で市内の道路が冠水し、消防隊が一晩中排水作業に追われました。" * 2])
+def test_articles_in_languages_without_stop_words_stay(text):
+    page = f'<article><p>{text}</p><div><a href="/">Home</a> <a href="/b">Altro</a></div><p>{text}</p></article>'
+    assert htmltext.main_text(page) == f"{text}\n{text}"
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "user-comments", "site-footer", "page-header", "related-posts",
+                                  "left-sidebar", "ad-slot"])
+def test_marked_names_with_neutral_words_are_left_out(name):
+    text = "This is the first of the long paragraphs that the article of this page has."
+    assert htmltext.main_text(f'<body><div class="{name}"><p>{text} Not.</p></div><div class="post-body entry-header"><p>{text}</p></div>') == text
+
+
 def test_languages_and_quality_on_planted_rows(spark, odd):
     texts = [(f"the cat and the dog number {i}", "en") for i in range(40)] + [(f"der hund und die katze nummer {i}", "de") for i in range(40)]
     docs = spark.createDataFrame(texts, "text string, lang string")
     model = language.fit(docs)
     scorer = language.Scorer(model)
-    assert scorer.classify(["the dogs", "katzen und hunde", "12 34", ""])[0] == ["en", "de", "und", "und"]
+    assert scorer.classify(["the dogs", "katzen und hunde", "12 34", "", "½ ²"])[0] == ["en", "de", "und", "und", "und"]
+    for rows in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert language.Scorer(language.fit(rows)).classify(["the dogs"]) == (["und"], [0.0])
     assert odd.select(language.predict(spark, F.col("text"), model).alias("p")).where("p.score between 0 and 1").count() == len(ODD)
     labelled = docs.select(F.when(F.col("lang") == "en", F.col("text")).otherwise(F.lit("$$$ ### !! $$$ ###")).alias("text"),
                            (F.col("lang") == "en").cast("int").alias("quality"))
