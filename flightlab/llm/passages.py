@@ -90,16 +90,23 @@ def first_marks(runs: Spans, least_words: int) -> np.ndarray:
     return since % (least_words - min(GROUP_WORDS, least_words) + 1) == 0
 
 
-def repeated_spans(text: str, repeated: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
-    """The stretches of at least ``least_words`` words covered by repeated spans, each with the space up to the next word."""
-    starts = [m.start() for m in WORD.finditer(text)]
-    edges = np.zeros(len(starts) + 1, np.int64)
-    places, words = np.array(repeated, np.int64).reshape(-1, 2).T
-    np.add.at(edges, places, 1)
-    np.add.at(edges, places + words, -1)
-    changes = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
-    starts.append(len(text))
-    return [(starts[a], starts[b]) for a, b in changes.reshape(-1, 2).tolist() if b - a >= least_words]
+def long_stretches(places: np.ndarray, words: np.ndarray, least_words: int) -> list[dict[str, int]]:
+    """The stretches of at least ``least_words`` words that word spans with these places and lengths cover together."""
+    order = np.argsort(places, kind="stable")
+    firsts = places[order]
+    ends = np.maximum.accumulate(firsts + words[order])
+    new = np.append(True, firsts[1:] > ends[:-1])
+    firsts, ends = firsts[new], ends[np.append(new[1:], True)]
+    kept = ends - firsts >= least_words
+    return [{"first": a, "end": b} for a, b in zip(firsts[kept].tolist(), ends[kept].tolist())]
+
+
+def without_words(text: str, stretches: list[dict[str, int]]) -> dict:
+    """The text without stretches of words, each with the space up to the next word, and where they were."""
+    starts = [*(m.start() for m in WORD.finditer(text)), len(text)]
+    removed = [{"start": starts[s["first"]], "end": starts[s["end"]]} for s in stretches]
+    cuts = [0, *(r[edge] for r in removed for edge in ("start", "end")), len(text)]
+    return {"text": "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])).rstrip(), "removed": removed}
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 25) -> DataFrame:
@@ -143,28 +150,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     .where("n > 1"), "first-spans")
     # A span that overlaps its own first occurrence is part of what stays.
     later = skewed_join(spans, firsts, "digest", spans.count()).where("id != first.id or place >= first.place + words")
-    repeats = stored(later.groupBy(F.col("id").alias("repeat_id")).agg(
-        F.collect_list(F.struct("place", "words")).alias("repeat_places")), "repeats")
-    emptied(spans)
+    @F.arrow_udf("array<struct<first int, end int>>")
+    def stretches_of(spans: pa.Array) -> pa.Array:
+        places, words = (spans.values.field(name).to_numpy() for name in ("place", "words"))
+        offsets = spans.offsets.to_numpy().tolist()
+        return pa.array([long_stretches(places[a:b], words[a:b], least_words) for a, b in zip(offsets, offsets[1:])],
+                        pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
     @F.arrow_udf("text string, removed array<struct<start int, end int>>")
-    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for text, repeated in zip(texts, places):
-            text, repeated = text.as_py(), repeated.as_py()
-            spans = repeated_spans(text, [(r["place"], r["words"]) for r in repeated], least_words) if text and repeated else []
-            kept, at = [], 0
-            for a, b in spans:
-                kept.append(text[at:a])
-                at = b
-            out.append({"text": text if not spans else ("".join(kept) + text[at:]).rstrip(),
-                        "removed": [{"start": a, "end": b} for a, b in spans]})
-        return pa.array(out, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct(
-            [("start", pa.int32()), ("end", pa.int32())])))]))
+    def cut_out(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        return pa.array([without_words(t.as_py(), s.as_py()) if s.is_valid else None for t, s in zip(texts, stretches)], pa.struct([
+            ("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+    spans_of_text = later.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list(F.struct("place", "words")).alias("spans"))
+    repeats = stored(spans_of_text.select("repeat_id", stretches_of("spans").alias("stretches")).where("size(stretches) > 0"), "repeats")
+    emptied(spans)
 
     joined = docs.drop("removed").join(repeats, docs[id_col] == F.col("repeat_id"), "left")
-    # Texts without repeats don't travel to Python.
-    touched = F.col("repeat_places").isNotNull()
-    cut = joined.withColumn("cut_text", without(F.when(touched, F.col(text_col)), F.col("repeat_places")))
+    # Texts that stay whole don't travel to Python.
+    touched = F.col("stretches").isNotNull()
+    cut = joined.withColumn("cut_text", cut_out(F.when(touched, F.col(text_col)), F.col("stretches")))
     text = F.when(touched, F.col("cut_text.text")).otherwise(F.col(text_col)).alias(text_col)
-    return cut.select(*(text if c == text_col else F.col(c) for c in docs.drop("removed").columns), F.col("cut_text.removed").alias("removed"))
+    nothing = F.array().cast("array<struct<start int, end int>>")
+    return cut.select(*(text if c == text_col else F.col(c) for c in docs.drop("removed").columns),
+                      F.coalesce("cut_text.removed", nothing).alias("removed"))
