@@ -30,6 +30,8 @@ from flightlab.llm.storage import stored
 BLOCK, BLOCK_GRAMS = 1024, 1 << 18
 #: Columns of one fragment when overlaps are counted.
 FRAGMENT = 2048
+#: Sets that can differ in at most so many n-grams count as small.
+SMALL = 110
 #: The lowest bits of a mark hold its level.
 LEVEL_BITS = 8
 
@@ -48,9 +50,14 @@ def differing(level_end: int, percent: int) -> int:
 
 
 def fragments_of(level_end: int, percent: int) -> int:
-    """Fragments for sets of at most ``level_end`` n-grams: so many that similar sets agree on half of them."""
+    """Fragments for sets of at most ``level_end`` n-grams: well over the number that differences can spoil.
+
+    Similar small sets agree on half of them at least, large ones on a third.
+    """
     differ = differing(level_end, percent)
-    return 2 * differ + 2 if differ else 0
+    if not differ:
+        return 0
+    return differ + (differ if differ <= SMALL else differ // 2) + 2
 
 
 def spare_marks(level_end: int, percent: int) -> int:
