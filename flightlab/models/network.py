@@ -212,8 +212,10 @@ def evaluate(net: Network, rows: DataFrame, label: str = "label", eps: float = 1
 
 @dataclass
 class TrainConfig:
+    """Without ``steps_per_epoch`` an epoch visits every row once."""
+
     epochs: int = 10
-    steps_per_epoch: int = 78_125
+    steps_per_epoch: int | None = 78_125
     batch_size: int = 64
     learning_rate: float = 0.001
     shards: int = 8
@@ -222,8 +224,16 @@ class TrainConfig:
     max_rows_per_shard: int = 500_000
 
 
-def _train_shard_fn(net_json: str, adam_json: str, steps: int, batch_size: int, lr: float, seed: int,
-                    epoch: int):
+def shard_steps(shard: int, rows: int, shards: int, cfg: TrainConfig) -> int:
+    """Steps of one shard in an epoch: a pass over its own rows, or its share of a fixed total."""
+    if cfg.steps_per_epoch is None:
+        return math.ceil(rows / cfg.batch_size)
+    return cfg.steps_per_epoch * (shard + 1) // shards - cfg.steps_per_epoch * shard // shards
+
+
+def _train_shard_fn(net_json: str, adam_json: str, shards: int, cfg: TrainConfig, epoch: int):
+    batch_size, lr, seed = cfg.batch_size, cfg.learning_rate, cfg.seed
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         net = Network.from_json(net_json)
         adam = json.loads(adam_json)
@@ -234,6 +244,9 @@ def _train_shard_fn(net_json: str, adam_json: str, steps: int, batch_size: int,
         shard = int(pdf["shard"].iloc[0])
         pdf = pdf.sort_values("row_key", kind="mergesort").reset_index(drop=True)
         n = len(pdf)
+        steps = shard_steps(shard, n, shards, cfg)
+        if not steps:
+            return pd.DataFrame(columns=["seen", "t", "state"])
         rng = np.random.default_rng([seed, epoch, shard])
         data = batch_dict(pdf)
         y_all = pdf["label"].to_numpy(dtype=float)
@@ -263,17 +276,21 @@ def _train_shard_fn(net_json: str, adam_json: str, steps: int, batch_size: int,
                 mh = m[k] / (1 - b1 ** t)
                 vh = v[k] / (1 - b2 ** t)
                 net.params[k] = net.params[k] - lr * mh / (np.sqrt(vh) + eps)
-        def flat(d):
-            return np.concatenate([d[k].ravel() for k in names]).tolist()
-
-        return pd.DataFrame({"shard": [shard], "n_rows": [n], "params": [flat(net.params)],
-                             "m": [flat(m)], "v": [flat(v)], "t": [t], "seen": [seen],
-                             "loss_sum": [loss_sum], "acc_sum": [acc_sum], "sq_sum": [sq_sum]})
+        values = [d[k].ravel() for d in (net.params, m, v) for k in names]
+        state = np.concatenate([*values, np.array([loss_sum, acc_sum, sq_sum]) / seen])
+        return pd.DataFrame({"seen": [seen], "t": [t], "state": [state]})
     return run
 
 
-SHARD_SCHEMA = ("shard int, n_rows long, params array<double>, m array<double>, v array<double>, t long, "
-                "seen long, loss_sum double, acc_sum double, sq_sum double")
+def mean_state(shard_states: DataFrame) -> tuple[np.ndarray, int]:
+    """The mean of the shards' states, weighted by the rows each has seen, and the most steps of any.
+
+    Spark adds them up by position, so the driver gets one state however many shards there are.
+    """
+    weight = F.col("seen")
+    means = shard_states.select("seen", "t", F.posexplode("state")).groupBy("pos").agg(F.sum(weight * F.col("col")) / F.sum(weight), F.max("t"))
+    rows = sorted(map(tuple, means.collect()))
+    return np.array([r[1] for r in rows]), int(rows[0][2])
 
 
 def shard_rows(rows: DataFrame, shards: int, seed: int, key: str = "row_key") -> DataFrame:
@@ -302,32 +319,19 @@ def train_network(train: DataFrame, validation: DataFrame, spec: NetworkSpec, cf
     # Partitioned by shard before the checkpoint, so the per-epoch grouping needs no shuffle.
     sharded = cut_lineage(shard_rows(train.select(*INPUT_COLUMNS, "label", "row_key"), shards, cfg.seed)
                           .repartition(shards, "shard"))
-    steps_per_shard = max(1, math.ceil(cfg.steps_per_epoch / shards))
     adam = {"m": None, "v": None, "t": 0}
     history = []
     best = math.inf
     since_best = 0
     for epoch in range(1, cfg.epochs + 1):
-        fn = _train_shard_fn(net.to_json(), json.dumps(adam), steps_per_shard, cfg.batch_size,
-                             cfg.learning_rate, cfg.seed, epoch)
-        results = sharded.groupBy("shard").applyInPandas(fn, SHARD_SCHEMA).collect()
-        weights = np.array([r["n_rows"] for r in results], dtype=float)
-        weights = weights / weights.sum()
-
-        def avg(key, weights=weights, results=results):
-            return sum(w * np.asarray(r[key]) for w, r in zip(weights, results))
-
-        net = net.with_flat(avg("params"))
-        adam = {"m": net.unflat(avg("m")), "v": net.unflat(avg("v")),
-                "t": int(max(r["t"] for r in results))}
-        adam = {"m": {k: v.tolist() for k, v in adam["m"].items()},
-                "v": {k: v.tolist() for k, v in adam["v"].items()}, "t": adam["t"]}
-        seen = sum(r["seen"] for r in results)
+        fn = _train_shard_fn(net.to_json(), json.dumps(adam), shards, cfg, epoch)
+        state, steps = mean_state(sharded.groupBy("shard").applyInPandas(fn, "seen long, t long, state array<double>"))
+        params, m, v = state[:-3].reshape(3, -1)
+        loss, accuracy, square = state[-3:].tolist()
+        net = net.with_flat(params)
+        adam = {"m": {k: x.tolist() for k, x in net.unflat(m).items()}, "v": {k: x.tolist() for k, x in net.unflat(v).items()}, "t": steps}
         val = evaluate(net, validation)
-        row = {"epoch": epoch,
-               "loss": sum(r["loss_sum"] for r in results) / seen,
-               "accuracy": sum(r["acc_sum"] for r in results) / seen,
-               "rmse": math.sqrt(sum(r["sq_sum"] for r in results) / seen),
+        row = {"epoch": epoch, "loss": loss, "accuracy": accuracy, "rmse": math.sqrt(square),
                "val_loss": val["loss"], "val_accuracy": val["accuracy"], "val_rmse": val["rmse"]}
         history.append(row)
         if log:

@@ -143,20 +143,20 @@ def csv_dataset_scan(spark: SparkSession, sf_dir: str, split: str = "train",
 
 
 def shuffled_batches(spark: SparkSession, sf_dir: str, seed: int = 42, batch: int = 64, epochs: int = 3,
-                     shards: int | None = None, rows_per_shard: int = 1_000_000) -> DataFrame:
+                     rows_per_shard: int = 1_000_000) -> DataFrame:
     """Per epoch, every training example once, in shuffled batches of at most ``batch`` rows.
 
-    Examples are spread over shards by a hash of their row number; inside each
-    (epoch, shard) the rows are ordered by a seeded hash, so the order is
-    repeatable, differs between epochs, and no task holds more than one shard.
+    Examples are spread over shards by a seeded hash of their flight and numbered within a shard in
+    flight order, so ``row_no`` and the batches depend on the data and the seed alone, not on how
+    Spark partitions them.  Inside each (epoch, shard) the rows are ordered by a seeded hash, and no
+    task holds more than one shard.
     """
-    train = _model_rows_with_split(spark, sf_dir).where(F.col("split") == "train")
-    train = cut_lineage(train.select("flight_id").withColumn("row_no", F.monotonically_increasing_id()))
-    if shards is None:
-        # Enough shards that one (epoch, shard) window never holds more than rows_per_shard rows.
-        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(train.count() / rows_per_shard))
-    sharded = train.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "row_no"), F.lit(shards)))
-    per_epoch = sharded.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    train = _model_rows_with_split(spark, sf_dir).where(F.col("split") == "train").select("flight_id")
+    shards = max(8, math.ceil(train.count() / rows_per_shard))
+    sharded = train.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "flight_id"), F.lit(shards)))
+    number = F.row_number().over(Window.partitionBy("shard").orderBy("flight_id"))
+    numbered = sharded.withColumn("row_no", F.col("shard") * F.lit(1 << 32) + number)
+    per_epoch = numbered.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     w = Window.partitionBy("epoch", "shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "row_no"), "row_no")
     ranked = per_epoch.withColumn("_rn", F.row_number().over(w))
     batch_id = F.col("shard") * F.lit(1 << 32) + F.floor((F.col("_rn") - 1) / F.lit(batch))
@@ -209,7 +209,7 @@ def _config(develop: bool, n_train: int | None = None, epochs: int | None = None
     if develop:
         return nw.TrainConfig(epochs=2, steps_per_epoch=3)
     if n_train is not None:
-        return nw.TrainConfig(epochs=epochs or 10, steps_per_epoch=max(1, math.ceil(n_train / 64)))
+        return nw.TrainConfig(epochs=epochs or 10, steps_per_epoch=None)
     return nw.TrainConfig()
 
 
@@ -232,7 +232,8 @@ def run_training(spark: SparkSession, sf_dir: str, simple: bool, develop: bool,
         cfg = _config(True)
     elif full_budget:
         cfg = nw.TrainConfig()
-        cfg.steps_per_epoch = max(cfg.steps_per_epoch, math.ceil(train.count() / cfg.batch_size))
+        if train.count() > cfg.steps_per_epoch * cfg.batch_size:
+            cfg.steps_per_epoch = None
     else:
         cfg = _config(False, train.count(), epochs)
     net, history = nw.train_network(train, validation, spec, cfg, log)

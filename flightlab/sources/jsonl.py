@@ -50,7 +50,8 @@ def parsed_object(text: Column) -> Column:
 
 
 def is_blank_line(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == F.lit(""))
+    """Whether a line has no characters at all; white space alone is content, though no record."""
+    return text.isNull() | (text == F.lit(""))
 
 
 def variant_field(v: Column, key: str, spark_type: str) -> Column:

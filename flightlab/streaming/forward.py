@@ -11,15 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from flightlab.streaming.state import state_on_disk
+
 
 def start_forwarding(messages: DataFrame, out_path: str, checkpoint: str, dedupe_delay: str | None = None,
                      trigger: dict | None = None):
     distinct = (messages.withWatermark("publish_time", dedupe_delay).dropDuplicatesWithinWatermark(["message_id"])
                 if dedupe_delay else messages.dropDuplicates(["message_id"]))
-    return (distinct.writeStream.format("parquet").partitionBy("topic")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 second"}))
-            .start(out_path))
+    with state_on_disk(messages.sparkSession):
+        return (distinct.writeStream.format("parquet").partitionBy("topic")
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 second"}))
+                .start(out_path))
 
 
 def read_forwarded(spark, out_path: str) -> DataFrame:

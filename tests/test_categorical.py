@@ -68,6 +68,24 @@ def test_shuffled_batches(spark, sf_dir):
     assert sorted(e1) != sorted(e2) or e1 != e2
 
 
+def test_batches_depend_on_the_seed_alone(spark, small_dir):
+    def batches(partitions, seed=42):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            return sorted(map(tuple, plan.shuffled_batches(spark, small_dir, seed=seed).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert batches("3") == batches("7") != batches("7", seed=1)
+
+
+def test_steps_of_the_shards_add_up():
+    fixed = nw.TrainConfig(steps_per_epoch=3)
+    assert sum(nw.shard_steps(i, 1000, 8, fixed) for i in range(8)) == 3
+    whole = nw.TrainConfig(steps_per_epoch=None)
+    assert [nw.shard_steps(0, rows, 8, whole) for rows in (1, 64, 65, 1000)] == [1, 1, 2, 16]
+
+
 def _batch(rng, n):
     return {"carrier_index": rng.integers(-1, 15, n).astype(float),
             "origin_bucket": rng.integers(0, 1000, n).astype(float),

@@ -67,13 +67,13 @@ def test_json_roundtrip_and_scan(spark, sf_dir):
 
 
 def test_jsonl_quarantine(spark):
-    # made-up lines for the test: one good record, one truncated, one array, one blank
+    # made-up lines for the test: one good record, one truncated, one array, one of spaces, one empty
     df = spark.createDataFrame([(1, '{"FLIGHT_ID": 7, "FL_DATE": "2015-01-02", "EXTRA": 1}'),
-                                (2, '{"FLIGHT_ID": 8, "FL_'), (3, '[1, 2]'), (4, '   ')],
+                                (2, '{"FLIGHT_ID": 8, "FL_'), (3, '[1, 2]'), (4, '   '), (5, '')],
                                "line_id long, line string")
     good, bad = jsonl.jsonl_scan(df)
     assert [(r["line_id"], r["flight_id"], str(r["fl_date"])) for r in good.collect()] == [(1, 7, "2015-01-02")]
-    assert sorted(r["line_id"] for r in bad.collect()) == [2, 3]
+    assert sorted(r["line_id"] for r in bad.collect()) == [2, 3, 4]
 
 
 def test_jsonl_sink_reads_back(spark, sf_dir):
