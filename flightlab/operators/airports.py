@@ -1,12 +1,6 @@
 """The airport dimension: country filter, coordinates and time zones.
 
-Time zones come from a point-in-polygon join against a zone-polygon table.
-Spark has no spatial join, so it is expressed as an equi-join on grid cells:
-each polygon is exploded into the grid cells its bounding box covers, each
-point falls in exactly one cell, and the exact even-odd ray test (a
-higher-order ``aggregate`` over the ring's edges, evaluated in the JVM) runs
-only on the candidate pairs of a cell.  Zones are found once per distinct
-point, not per flight.
+Zones are found once per distinct point, not per flight.
 """
 
 from __future__ import annotations
@@ -17,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.functions.casts import text_to_double
+from flightlab.operators.zones import zones_of_points
 from flightlab.session import sized_broadcast
 
 COUNTRY = "United States"
@@ -47,51 +42,6 @@ def parse_coordinates(airports: DataFrame) -> DataFrame:
             .withColumnRenamed("_lng", "longitude"))
 
 
-def _point_in_ring(ring: str, lng: str, lat: str):
-    """Even-odd rule over the edges (p_k, p_k+1) of a closed ring."""
-    expr = f"""aggregate(sequence(0, size({ring}) - 2), false, (inside, k) ->
-        CASE WHEN ((element_at({ring}, k + 1).lat > {lat}) != (element_at({ring}, k + 2).lat > {lat}))
-              AND ({lng} < (element_at({ring}, k + 2).lng - element_at({ring}, k + 1).lng)
-                         * ({lat} - element_at({ring}, k + 1).lat)
-                         / (element_at({ring}, k + 2).lat - element_at({ring}, k + 1).lat)
-                         + element_at({ring}, k + 1).lng)
-             THEN NOT inside ELSE inside END)"""
-    return F.expr(expr)
-
-
-def polygon_cells(polygons: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
-    """One row per (polygon, grid cell) that the polygon's bounding box touches."""
-    g = float(cell_degrees)
-    boxed = polygons.select(
-        "polygon_id", "zone", "ring",
-        F.expr("array_min(transform(ring, p -> p.lng))").alias("min_lng"),
-        F.expr("array_max(transform(ring, p -> p.lng))").alias("max_lng"),
-        F.expr("array_min(transform(ring, p -> p.lat))").alias("min_lat"),
-        F.expr("array_max(transform(ring, p -> p.lat))").alias("max_lat"))
-    return (boxed
-            .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_lng") / g).cast("long"),
-                                                   F.floor(F.col("max_lng") / g).cast("long"))))
-            .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_lat") / g).cast("long"),
-                                                   F.floor(F.col("max_lat") / g).cast("long")))))
-
-
-def zones_of_points(points: DataFrame, polygons: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
-    """(longitude, latitude) -> zone of the containing polygon, lowest name on overlap, NULL if none.
-
-    ``points`` must hold distinct non-NULL (longitude, latitude) pairs.
-    """
-    g = float(cell_degrees)
-    cells = sized_broadcast(polygon_cells(polygons, g))
-    located = points.withColumn("cx", F.floor(F.col("longitude") / g).cast("long")) \
-                    .withColumn("cy", F.floor(F.col("latitude") / g).cast("long"))
-    candidates = located.join(cells, ["cx", "cy"], "inner").where(
-        (F.col("longitude") >= F.col("min_lng")) & (F.col("longitude") <= F.col("max_lng"))
-        & (F.col("latitude") >= F.col("min_lat")) & (F.col("latitude") <= F.col("max_lat")))
-    inside = candidates.where(_point_in_ring("ring", "longitude", "latitude"))
-    hits = inside.groupBy("longitude", "latitude").agg(F.min("zone").alias("zone"))
-    return points.join(hits, ["longitude", "latitude"], "left")
-
-
 def timezone_lookup(airports: DataFrame, polygons: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
     """Every airport row with parsed coordinates and its zone ('N/A' for unreadable coordinates)."""
     parsed = parse_coordinates(airports)

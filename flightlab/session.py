@@ -76,6 +76,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def emptied(table: DataFrame) -> None:
+    """Free the space of an intermediate table that this run wrote below ``scratch_path`` and no later step reads."""
+    files = table.inputFiles()
+    if files:
+        table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(os.path.dirname(files[0]))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -2,8 +2,10 @@
 
 ZIP members are opened inside executor tasks (``mapInPandas``), one archive
 per task, and their lines are streamed out in bounded chunks, so an archive
-never has to fit in memory as text.  CSV parsing is done in the JVM with
-``from_csv``; the header line of each member says which field is which.
+never has to fit in memory as text.  Every archive is inflated once: lines and
+errors go to one table in the shared folder, and later steps read that.  CSV
+parsing is done in the JVM with ``from_csv``; the header line of each member
+says which field is which.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ import uuid
 import zipfile
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.session import ship_package
+from flightlab.session import cut_lineage, emptied, scratch_path, ship_package, sized_broadcast
 
-LINE_SCHEMA = ("archive_id long, archive_year int, archive_month int, member_name string, "
+LINE_SCHEMA = ("digest long, archive_id long, archive_year int, archive_month int, member_name string, "
                "line_no long, line string, error string")
 CHUNK_LINES = 50_000
+#: Lines of one month that are written together, so a busy month is shared by several tasks.
+FILE_LINES = 1_000_000
 
 # (output column, CSV header name, Spark type) of an ingested flight row.
 INGEST_FIELDS = [
@@ -58,60 +61,68 @@ def month_range(spark, first: tuple[int, int], last: tuple[int, int]) -> DataFra
                     (F.col("id") % 12 + 1).cast("int").alias("archive_month")))
 
 
-def _member_lines(archive_id, year, month, content):
-    """Yield pandas chunks of one archive's member lines, or one error row."""
+def _archive_frames(digest, archive_id, year, month, content):
+    """Yield pandas chunks of one archive's member lines, and a last row with ``error`` if it can't be read."""
     def frame(rows):
-        return pd.DataFrame(rows, columns=["archive_id", "archive_year", "archive_month", "member_name",
-                                           "line_no", "line", "error"])
+        return pd.DataFrame([(digest, archive_id, year, month, *row) for row in rows],
+                            columns=["digest", "archive_id", "archive_year", "archive_month", "member_name", "line_no", "line", "error"])
+    rows = []
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        members = [i for i in zf.infolist() if not i.is_dir()]
-        if zf.testzip() is not None:
-            raise zipfile.BadZipFile("corrupt member")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            with archive.open(info) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                for n, line in enumerate(text, 1):
+                    ending = 2 if line.endswith("\r\n") else line.endswith(("\n", "\r"))
+                    rows.append((info.filename, n, line[:len(line) - ending], None))
+                    if len(rows) >= CHUNK_LINES:
+                        yield frame(rows)
+                        rows = []
     except Exception as exc:
-        yield frame([(archive_id, year, month, None, None, None, f"{type(exc).__name__}: {exc}")])
-        return
-    for info in members:
-        rows = []
-        with zf.open(info) as raw:
-            text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-            n = 0
-            for line in text:
-                n += 1
-                if line.endswith("\r\n"):
-                    line = line[:-2]
-                elif line.endswith("\n") or line.endswith("\r"):
-                    line = line[:-1]
-                rows.append((archive_id, year, month, info.filename, n, line, None))
-                if len(rows) >= CHUNK_LINES:
-                    yield frame(rows)
-                    rows = []
-        if rows:
-            yield frame(rows)
+        rows = [(None, None, None, f"{type(exc).__name__}: {exc}")]
+    if rows:
+        yield frame(rows)
 
 
 def _extract(batches):
     for pdf in batches:
         for rec in pdf.itertuples(index=False):
-            yield from _member_lines(int(rec.archive_id), int(rec.archive_year), int(rec.archive_month),
-                                     bytes(rec.content))
+            yield from _archive_frames(int(rec.digest), int(rec.archive_id), int(rec.archive_year), int(rec.archive_month),
+                                       bytes(rec.content))
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every member line of every archive, plus one row with ``error`` set per unreadable archive."""
-    ship_package(archives.sparkSession)
+def extracted(archives: DataFrame) -> DataFrame:
+    """A written table of the member lines of every archive, and of one row with ``error`` per unreadable archive.
+
+    An archive that breaks off midway has lines too; ``readable`` leaves them out.
+    """
+    spark = archives.sparkSession
+    ship_package(spark)
     n = max(1, archives.select("archive_id").distinct().count())
-    one_per_task = archives.select("archive_id", "archive_year", "archive_month", "content") \
-        .repartition(n, "archive_id")
-    return one_per_task.mapInPandas(_extract, LINE_SCHEMA)
+    one_per_task = archives.select(F.xxhash64("content").alias("digest"), "archive_id", "archive_year", "archive_month",
+                                   "content").repartition(n, "archive_id")
+    path = scratch_path(spark, "archive-lines")
+    one_per_task.mapInPandas(_extract, LINE_SCHEMA).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def readable(lines: DataFrame) -> DataFrame:
+    """The lines of those archives that were read to their end."""
+    broken = lines.where(F.col("error").isNotNull()).select("digest").distinct()
+    return lines.join(sized_broadcast(broken), "digest", "left_anti")
+
+
+def rejected(lines: DataFrame) -> DataFrame:
+    """The archives that could not be read, with the reason."""
+    return lines.where(F.col("error").isNotNull()).select("archive_id", F.col("error").alias("reason"))
 
 
 def zip_csv_scan(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (member lines, unreadable archives with a reason)."""
-    lines = archive_lines(archives)
-    good = lines.where(F.col("error").isNull()).select("archive_id", "member_name", "line_no", "line")
-    bad = lines.where(F.col("error").isNotNull()).select("archive_id", F.col("error").alias("reason"))
-    return good, bad
+    lines = extracted(archives)
+    return readable(lines).select("archive_id", "member_name", "line_no", "line"), rejected(lines)
 
 
 def _fields(line, width: int) -> F.Column:
@@ -128,10 +139,10 @@ def typed_flight_rows(lines: DataFrame) -> DataFrame:
     width = first_lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
     headers = (first_lines
                .select("archive_id", "member_name",
-                       F.transform(_fields(F.col("line"), width), lambda x: F.upper(F.trim(x))).alias("_hdr")))
+                       F.transform(_fields(F.col("line"), width), lambda x: F.upper(F.trim(x))).alias("_hdr")).distinct())
     data = (csv_lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
             .withColumn("_f", _fields(F.col("line"), width)))
-    joined = data.join(F.broadcast(headers), ["archive_id", "member_name"], "inner")
+    joined = data.join(sized_broadcast(headers), ["archive_id", "member_name"])
     cols = []
     for name, header, spark_type in INGEST_FIELDS:
         raw = F.element_at(F.col("_f"), F.array_position(F.col("_hdr"), F.lit(header)).cast("int"))
@@ -148,25 +159,22 @@ def typed_flight_rows(lines: DataFrame) -> DataFrame:
                          "archive_month", *cols)
 
 
-def monthly_ingest(archives: DataFrame, table_path: str, rejects_path: str | None = None) -> DataFrame:
+def monthly_ingest(archives: DataFrame, table_path: str, rejects_path: str | None = None) -> None:
     """Extract archives into typed rows and write them partitioned by archive year and month.
 
     Dynamic partition overwrite replaces exactly the months present in this
     run's input, so rerunning one month leaves the others untouched.
     """
-    lines = archive_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
-    # One archive may hold a large share of all rows; its member is necessarily inflated by one
-    # task, but spreading the extracted lines round-robin lets every core parse and write them.
-    spread = lines.where(F.col("error").isNull()).repartition(
-        max(archives.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()))
-    rows = typed_flight_rows(spread)
+    lines = extracted(archives)
+    # One archive may hold a large share of all rows: its lines are dealt out in blocks, so that every
+    # core can parse and write them, and each month still has few files.
+    block = F.floor(F.col("line_no") / FILE_LINES)
+    rows = typed_flight_rows(readable(lines)).repartition("archive_year", "archive_month", block)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_year", "archive_month").parquet(table_path))
     if rejects_path:
-        (lines.where(F.col("error").isNotNull()).select("archive_id", F.col("error").alias("reason"))
-         .write.mode("overwrite").json(rejects_path))
-    lines.unpersist()
-    return rows
+        rejected(lines).write.mode("overwrite").json(rejects_path)
+    emptied(lines)
 
 
 def _fetch(landing: str):
@@ -197,10 +205,12 @@ def archive_fetch(requests: DataFrame, landing: str) -> DataFrame:
 
     Files are written under a temporary name and renamed when complete, so a
     failed or repeated download never leaves a partial archive behind.
-    The landing folder must be visible to every executor.
+    The landing folder must be a mounted folder that every executor sees.  The
+    downloads run once; the returned list is stored, so reading it again fetches nothing.
     """
     ship_package(requests.sparkSession)
     os.makedirs(landing, exist_ok=True)
     n = max(1, requests.count())
-    return requests.repartition(n).mapInPandas(
+    fetched = requests.repartition(n).mapInPandas(
         _fetch(landing), "archive_year int, archive_month int, url string, path string, status string, bytes long")
+    return cut_lineage(fetched)

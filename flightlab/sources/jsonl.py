@@ -49,6 +49,12 @@ def parsed_object(text: Column) -> Column:
     return F.when(alone & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` parse objects that have a key twice; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def is_blank_line(text: Column) -> Column:
     """Whether a line has no characters at all; white space alone is content, though no record."""
     return text.isNull() | (text == F.lit(""))
@@ -75,7 +81,7 @@ def jsonl_scan(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
     Empty lines give nothing; lines that are not one JSON object go to the
     quarantine output with their id and text.
     """
-    tagged = (lines.where(~is_blank_line(F.col(line_col)))
+    tagged = (accept_repeated_keys(lines).where(~is_blank_line(F.col(line_col)))
               .withColumn("_v", parsed_object(F.col(line_col))))
     good = tagged.where(F.col("_v").isNotNull()).select(
         id_col, *[variant_field(F.col("_v"), key, t).alias(name) for name, key, t in fields])
@@ -96,5 +102,5 @@ def read_jsonl_files(spark, path: str) -> DataFrame:
 
 def json_roundtrip(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """Each JSON-object line written back as JSON text, every key and value kept."""
-    tagged = lines.withColumn("_v", parsed_object(F.col(line_col)))
+    tagged = accept_repeated_keys(lines).withColumn("_v", parsed_object(F.col(line_col)))
     return tagged.where(F.col("_v").isNotNull()).select(id_col, F.to_json(F.col("_v")).alias("json"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlab.functions.casts import text_to_double
-from flightlab.sources.jsonl import parsed_object
+from flightlab.sources.jsonl import accept_repeated_keys, parsed_object
 
 BAD_JSON = "bad json"
 NUMERIC_KEYS = [("dep_delay", "DEP_DELAY"), ("taxi_out", "TAXI_OUT"), ("distance", "DISTANCE")]
@@ -33,7 +33,7 @@ def string_field(v: Column, key: str) -> Column:
 
 def json_record_scan(requests: DataFrame, body: str = "body", key: str = "request_id") -> tuple[DataFrame, DataFrame]:
     """Return (typed records of the six model inputs, rejects with reason 'bad json')."""
-    tagged = requests.withColumn("_v", parsed_object(F.col(body)))
+    tagged = accept_repeated_keys(requests).withColumn("_v", parsed_object(F.col(body)))
     v = F.col("_v")
     good = tagged.where(v.isNotNull()).select(
         key, *[numeric_field(v, k).alias(n) for n, k in NUMERIC_KEYS],

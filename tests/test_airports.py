@@ -59,3 +59,30 @@ def test_clock_edge_cases(spark):
     bad = spark.createDataFrame([("930",), ("12",), ("xx30",), (" 0815",), ("08:15",), ("2575",), ("",)], "t string")
     got = [r[0] for r in bad.select(clock.hhmm_minutes("t")).collect()]
     assert got == [None, None, None, None, None, 1575, None]
+
+
+def test_detailed_zone_borders_are_filed_once(spark):
+    import numpy as np
+
+    from flightlab.operators.zones import boundary_index, zones_of_points
+    # a made-up star of 20,000 corners, twice in the table, and a square on the grid lines with a whole cell inside
+    angles = np.linspace(0, 2 * np.pi, 20_001)[:-1]
+    radius = 8 + np.sin(40 * angles)
+    star = np.stack([radius * np.cos(angles) - 100, radius * np.sin(angles) + 40], axis=1)
+    square = np.array([[-97.0, 36.0], [-93.0, 36.0], [-93.0, 39.0], [-97.0, 39.0]])
+    rings = [("Star", star), ("Star", star), ("Area", square)]
+    closed = [(i, name, [tuple(map(float, p)) for p in (*ring, ring[0])]) for i, (name, ring) in enumerate(rings)]
+    polygons = spark.createDataFrame(closed, "polygon_id int, zone string, ring array<struct<lng: double, lat: double>>")
+    assert boundary_index(polygons).count() < 25_000
+
+    def inside(ring, x, y):
+        a, b = ring, np.roll(ring, -1, axis=0)
+        crossing = (a[:, 1] > y) != (b[:, 1] > y)
+        a, b = a[crossing], b[crossing]
+        return (x < (b[:, 0] - a[:, 0]) * (y - a[:, 1]) / (b[:, 1] - a[:, 1]) + a[:, 0]).sum() % 2 == 1
+
+    points = [(float(x), float(y)) for x, y in np.random.default_rng(1).uniform([-110, 30], [-90, 50], (1500, 2))] + [(-95.0, 38.0)]
+    expected = {p: "Area" if inside(square, *p) else "Star" if inside(star, *p) else None for p in points}
+    found = zones_of_points(spark.createDataFrame(points, "longitude double, latitude double"), polygons).collect()
+    assert {(r.longitude, r.latitude): r.zone for r in found} == expected
+    assert set(expected.values()) == {"Area", "Star", None}

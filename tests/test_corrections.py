@@ -8,6 +8,7 @@ from flightlab.functions import clock
 from flightlab.operators.quantiles import exact_quantiles
 from flightlab.plans import events, ingest
 from flightlab.sources.archives import typed_flight_rows
+from flightlab.sources import jsonl
 from flightlab.sources.jsonl import parsed_object
 
 
@@ -37,7 +38,9 @@ def test_current_flights_keep_stored_rows(spark, small_dir, tmp_path):
     path = f"file://{tmp_path}/current"
     first = ingest.latest_flight_records(spark, small_dir, path)
     extra = first.limit(1).withColumn("flight_id", F.lit(-7).cast("long"))
-    first.union(extra).write.parquet(path + "/version=2")
+    ingest.current_table(spark, first, path).merge(extra, "extra")
+    # What a failed write leaves behind is no part of the table.
+    extra.withColumn("flight_id", F.lit(-8).cast("long")).write.parquet(path + "/data/left-behind")
     again = ingest.latest_flight_records(spark, small_dir, path)
     assert again.where("flight_id = -7").count() == 1
     assert again.count() == first.count() + 1
@@ -57,3 +60,11 @@ def test_quarantined_lines_are_written(spark, small_dir, tmp_path):
     good = events.jsonl_scan(spark, small_dir, f"file://{tmp_path}/q")
     lines = spark.read.parquet(f"{small_dir}/flight_lines.parquet").where("trim(line) != ''").count()
     assert good.count() + spark.read.text(f"file://{tmp_path}/q").count() == lines
+
+
+def test_objects_with_a_repeated_key_are_records(spark):
+    # a made-up line; the last value of a key counts
+    lines = spark.createDataFrame([(1, '{"FL_NUM": 1, "FL_NUM": 2}'), (2, '{"FL_NUM": 1')], "line_id long, line string")
+    good, bad = jsonl.jsonl_scan(lines)
+    assert [(r.line_id, r.fl_num) for r in good.collect()] == [(1, 2)] and [r.line_id for r in bad.collect()] == [2]
+    assert [r.json for r in jsonl.json_roundtrip(lines).collect()] == ['{"FL_NUM":2}']

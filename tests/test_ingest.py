@@ -105,6 +105,27 @@ def test_monthly_ingest_matches_csv_module(spark, sf_dir):
     assert sorted(r.origin_city_name for r in got.collect()) == sorted(o if o else None for o in origins)
 
 
+def test_each_month_gets_few_files(spark, sf_dir):
+    path = os.path.join(tempfile.mkdtemp(), "table")
+    arc.monthly_ingest(spark.read.parquet(f"{sf_dir}/flight_archives.parquet"), path)
+    written = spark.read.parquet(path)
+    assert len(written.inputFiles()) == written.select("archive_year", "archive_month").distinct().count()
+
+
+def test_archive_with_a_damaged_member_gives_no_lines(spark):
+    # made-up archive: the second member's text is altered after packing, so its checksum is wrong
+    whole = _zip_bytes({"a.csv": "h\n1\n"})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_STORED) as zf:
+        zf.writestr("a.csv", "h\n1\n")
+        zf.writestr("b.csv", "h\nunique\n")
+    df = spark.createDataFrame([(1, 2015, 1, buf.getvalue().replace(b"unique", b"antique"[:6])), (1, 2015, 1, whole)],
+                               "archive_id long, archive_year int, archive_month int, content binary")
+    good, bad = arc.zip_csv_scan(df)
+    assert sorted(r.line for r in good.collect()) == ["1", "h"]
+    assert [r.archive_id for r in bad.collect()] == [1]
+
+
 def test_latest_records_and_upsert(spark, sf_dir, duck):
     assert_same_rows(plan.latest_flight_records(spark, sf_dir), duck, plan.LATEST_FLIGHT_RECORDS_SQL)
     # made-up rows: a newer revision replaces, an older one changes nothing
@@ -126,7 +147,10 @@ def test_archive_fetch_from_file_urls(spark):
     months = spark.createDataFrame([(2015, 3), (2015, 4)], "archive_year int, archive_month int")
     reqs = arc.archive_url(months, "file://" + os.path.join(site, "base"))
     landing = os.path.join(tempfile.mkdtemp(), "landing")
-    got = {r.archive_month: r for r in arc.archive_fetch(reqs, landing).collect()}
+    manifest = arc.archive_fetch(reqs, landing)
+    written = os.stat(os.path.join(landing, "base_2015_3.zip")).st_mtime_ns
+    got = {r.archive_month: r for r in manifest.collect()}
+    assert os.stat(got[3].path).st_mtime_ns == written
     assert got[3].status == "ok" and os.path.getsize(got[3].path) == got[3].bytes
     assert got[4].status != "ok" and got[4].path is None
     assert sorted(os.listdir(landing)) == ["base_2015_3.zip"]
