@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flightlab.llm.components import connected_components
 from flightlab.llm.hashing import PLACES, mix, shingle_sets, text_slices
-from flightlab.llm.storage import stored
+from flightlab.llm.storage import COMMON_SHARE, stored
 
 #: Documents, and n-grams, of a block of candidates.
 BLOCK, BLOCK_GRAMS = 1024, 1 << 18
@@ -126,6 +126,12 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def digests(sets: list[np.ndarray]) -> np.ndarray:
+    """Two sums per set that are the same for equal sets only, as signed numbers."""
+    sums = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ PLACES[3]).sum(dtype=np.uint64))) for s in sets]
+    return np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """Per document: ``id_col``, n_shingles and component_id, the smallest id reachable over links.
@@ -140,17 +146,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def profile(batches):
         for ids, sets in hashed(batches):
-            sums = [(int(s.sum(dtype=np.uint64)), int(mix(s ^ PLACES[3]).sum(dtype=np.uint64))) for s in sets]
-            digests = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]),
-                                              pa.array(digests[:, 1])], names=["id", "n", "d1", "d2"])
+            sums = digests(sets)
+            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]),
+                                              pa.array(sums[:, 1])], names=["id", "n", "d1", "d2"])
 
     def mark(batches):
         for ids, sets in hashed(batches):
             marks = [signatures(s, percent, levels) for s in sets]
             ends = np.cumsum([0, *map(len, marks)])
             values = pa.array(np.concatenate(marks).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["id", "marks"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(digests(sets)[:, 0]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                                             names=["id", "d1", "marks"])
 
     def hashed(batches):
         for batch in batches:
@@ -160,12 +166,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 row += len(texts)
 
     profiles = stored(docs.mapInArrow(profile, "id long, n long, d1 long, d2 long"), "set-profiles")
-    sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"))
-    firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first")
+    sets = profiles.where("n > 0").groupBy("d1", "d2", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    firsts = profiles.join(sets, ["d1", "d2", "n"]).select("id", "first").distinct()
+    # In very large groups of equal sets only the first document is marked; the others would crowd its marks.
+    # There are few such groups: each has a fixed share of all documents.
+    copied = sets.where(F.col("copies") >= profiles.count() * COMMON_SHARE).groupBy("d1").agg(F.collect_set("first").alias("marked"))
     # Dealt out once: the count of each mark and its documents meet where the marks already are.
     # What would filter only one side of the join (the null test, an uncoalesced ``spare``) would have
     # that side dealt anew.
-    marks = docs.mapInArrow(mark, "id long, marks array<long>").select("id", F.explode("marks").alias("mark"))
+    marks = (docs.mapInArrow(mark, "id long, d1 long, marks array<long>").join(F.broadcast(copied), "d1", "left")
+             .where("marked is null or array_contains(marked, id)").select("id", F.explode("marks").alias("mark")))
     marks = marks.where("id is not null and mark is not null").repartition("mark")
     counts = marks.groupBy("mark").agg(F.count("id").alias("n")).where("n > 1")
     shared = marks.join(counts.hint("merge"), "mark")

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.llm.storage import emptied, skewed_join, stored
+from flightlab.llm.storage import skewed_join, stored
+from flightlab.session import emptied
 
 UNIT_END = re.compile(r"(?<=[.!?])[^\S\n]+|\n")
 WORD = re.compile(r"\S+")

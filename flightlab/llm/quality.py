@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 #: Statistics per text, in the order of the vector.
 STATISTICS = ["length", "word_length", "symbol_share", "capital_share", "stop_share", "distinct_share", "stutter_share",
-              "alone_share"]
+              "loose_marks"]
 CAPITALS = bytes(range(65, 91))
 LETTERS = CAPITALS + bytes(range(97, 123))
 SYMBOLS = b"#*$%&|<>{}[]=\\^~@_+"
 STOPS = b".,;:"
+#: Every byte by kind: marks, white space, and anything else; quotes and brackets often touch other marks and don't count.
+KINDS = bytes(ord(" ") if b in b" \t\n\r\v\f" else ord(".") if b in b"!#$%&*+,-./:;<=>?@\\^_|~" else ord("a") for b in range(256))
 
 
 def statistics(text: str) -> list[float]:
@@ -34,6 +36,7 @@ def statistics(text: str) -> list[float]:
     data = text.encode()
     words = text.split()
     count = lambda chars: len(data) - len(data.translate(None, chars))
+    kinds = data.translate(KINDS)
     n = len(words) + 10
     return [
         math.log1p(len(words)),
@@ -43,7 +46,7 @@ def statistics(text: str) -> list[float]:
         math.log1p(10 * count(STOPS) / n),
         math.log(len(set(words)) + 10) / math.log(n),
         math.log1p(20 * sum(map(str.__eq__, words, words[1:])) / n),
-        math.log1p(20 * (text.count(" | ") + text.count("!!")) / n),
+        math.log1p(20 * (kinds.count(b" . ") + kinds.count(b"..")) / n),
     ]
 
 

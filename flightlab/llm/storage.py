@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +28,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def emptied(table: DataFrame) -> None:
-    """Free the space of a table that ``stored`` returned and that no later step reads."""
-    folder = os.path.dirname(table.inputFiles()[0])
-    table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(folder)
-
-
 def skewed_join(rows: DataFrame, keys: DataFrame, column: str, n: int) -> DataFrame:
     """``rows`` joined to ``keys``, which has each key of ``column`` once and in ``n`` how many of the ``n`` rows have it.
 
