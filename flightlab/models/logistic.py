@@ -37,17 +37,25 @@ class Weights:
 EXAMPLE_WEIGHTS = Weights(9.4594, -0.29780, -0.30413, 0.00048775)
 
 
+def complete_flights(flights: DataFrame, traindays: DataFrame, days: str = "train") -> DataFrame:
+    """Completed flights of training or held-out days that have an arrival delay and all three features."""
+    if days not in ("train", "holdout"):
+        raise ValueError("days must be 'train' or 'holdout'")
+    return with_outcome_and_features(flt.completed(day_flag_join(flights, traindays, days == "train")))
+
+
+def with_outcome_and_features(rows: DataFrame) -> DataFrame:
+    for name in ("arr_delay", *FEATURES):
+        rows = rows.where(F.col(name).isNotNull())
+    return rows
+
+
 def labeled_features(flights: DataFrame, traindays: DataFrame, days: str = "train",
                      late: float = flt.LATE_MINUTES) -> DataFrame:
     """(flight_id, label, features[dep_delay, taxi_out, distance]) of completed flights."""
-    if days not in ("train", "holdout"):
-        raise ValueError("days must be 'train' or 'holdout'")
-    rows = flt.completed(day_flag_join(flights, traindays, days == "train"))
-    rows = rows.where(F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()
-                      & F.col("taxi_out").isNotNull() & F.col("distance").isNotNull())
-    return rows.select("flight_id",
-                       F.when(F.col("arr_delay") < F.lit(late), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
-                       F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
+    return complete_flights(flights, traindays, days).select(
+        "flight_id", F.when(F.col("arr_delay") < F.lit(late), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
+        F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
 
 
 def probability(weights: Weights, features: Column | str = "features") -> Column:

@@ -14,15 +14,22 @@ from flightlab.operators.decision import bin_lower_edge
 from flightlab.operators.filters import departed
 
 
-def apply_decision_table(flights: DataFrame, table: DataFrame, edges: list[float]) -> DataFrame:
-    """Cancel when the departure delay exceeds the cut-off of the flight's distance bin."""
+def with_decisions(flights: DataFrame, table: DataFrame, edges: list[float]) -> DataFrame:
+    """Departed flights with dist_thresh, delay_thresh and decision; NULL where the table has no row for the distance.
+
+    The decision is to cancel when the departure delay exceeds the cut-off of the flight's distance bin.
+    """
     bins = table.select(F.col("dist_thresh").alias("_bin"), F.col("dist_thresh"),
                         F.col("delay_thresh").cast("double").alias("delay_thresh"))
     rows = departed(flights).withColumn("_bin", bin_lower_edge(F.col("distance"), [float(e) for e in edges])
                                         .cast("double"))
-    joined = rows.join(F.broadcast(bins), "_bin", "left")
     decision = (F.when(F.col("delay_thresh").isNull(), F.lit(None).cast("string"))
                 .when(F.col("dep_delay") > F.col("delay_thresh"), F.lit("cancel"))
                 .otherwise(F.lit("go")))
-    return joined.select("flight_id", "distance", "dep_delay", "dist_thresh", "delay_thresh",
-                         decision.alias("decision"))
+    return rows.join(F.broadcast(bins), "_bin", "left").withColumn("decision", decision).drop("_bin")
+
+
+def apply_decision_table(flights: DataFrame, table: DataFrame, edges: list[float]) -> DataFrame:
+    """The decision for every departed flight, with the cut-off that it rests on."""
+    return with_decisions(flights, table, edges).select(
+        "flight_id", "distance", "dep_delay", "dist_thresh", "delay_thresh", "decision")

@@ -40,18 +40,25 @@ def known_delays(airport: str, at: Column, delay: Column, span: int) -> list[Col
     return [change(at, own_slice, 1), change(own_slice + span - 1, own_slice + span, 1), change(at + span, own_slice + span, -1)]
 
 
+def with_actual_times(corrected: DataFrame) -> DataFrame:
+    """Flights that departed, with the microseconds at which they ``left`` and ``arrived``.
+
+    A flight left ``dep_delay`` minutes after its scheduled departure, and arrived as much later as its
+    arrival time follows its departure time.
+    """
+    left = instant(F.col("crs_dep_time")) + F.round(F.col("dep_delay") * MINUTE).cast("long")
+    return corrected.withColumn("left", left).where("left is not null").withColumn(
+        "arrived", F.col("left") + instant(F.col("arr_time")) - instant(F.col("dep_time")))
+
+
 def recent_delay_features(corrected: DataFrame, span_minutes: int = 60) -> DataFrame:
     """Per flight: left_at, and count and mean of the delays at both airports in the span before it.
 
-    ``corrected`` has one row per flight with UTC times.  A flight left ``dep_delay`` minutes after
-    its scheduled departure, and arrived as much later as its arrival time follows its departure
-    time.  Flights without a departure are left out.  The span includes its start and excludes
-    ``left_at`` itself, so no flight counts for itself.
+    ``corrected`` has one row per flight with UTC times.  Flights without a departure are left out.
+    The span includes its start and excludes ``left_at`` itself, so no flight counts for itself.
     """
     span = span_minutes * MINUTE
-    left = instant(F.col("crs_dep_time")) + F.round(F.col("dep_delay") * MINUTE).cast("long")
-    flights = corrected.select("flight_id", "origin_airport_seq_id", "dest_airport_seq_id", "dep_delay", "arr_delay", left.alias("left"),
-                               (left + instant(F.col("arr_time")) - instant(F.col("dep_time"))).alias("arrived")).where("left is not null")
+    flights = with_actual_times(corrected)
 
     def timeline(side: str, airport: str, at: str, delay: str) -> DataFrame:
         asked = F.struct(F.col(airport).alias("airport"), slice_start(F.col("left"), span).alias("slice"), F.col("left").alias("at"),

@@ -11,7 +11,7 @@ from flightlab import tables
 from flightlab.functions import clock
 from flightlab.functions.casts import text_to_double
 from flightlab.operators import airports as ap
-from flightlab.operators import recent_delays
+from flightlab.operators import connections, recent_delays
 from flightlab.operators import timecorrect as tc
 from flightlab.operators.records import latest_records
 from flightlab.plans.ingest import LATEST_FLIGHT_RECORDS_SQL
@@ -370,8 +370,31 @@ FROM f LEFT JOIN departed USING (flight_id) LEFT JOIN arrived USING (flight_id)
 """
 
 
-def recent_delay_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every flight, the delays of the hour before it left at both of its airports."""
+def _corrected_current_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
     current = latest_records(ensure_parallelism(tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)))
     corrected, _rejects = tc.timezone_correct(current, _airport_dimension(spark, sf_dir))
-    return recent_delays.recent_delay_features(corrected)
+    return corrected
+
+
+def recent_delay_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every flight, the delays of the hour before it left at both of its airports."""
+    return recent_delays.recent_delay_features(_corrected_current_flights(spark, sf_dir))
+
+
+CONNECTION_RISK_SQL = RECENT_DELAY_FEATURES_SQL.split("\ndeparted AS (")[0].rstrip().rstrip(",") + """,
+flown AS (SELECT *, arrived_at - to_microseconds(CAST(arr_delay * 60000000 AS BIGINT)) AS due FROM f WHERE cancelled = 0 AND diverted = 0),
+pairs AS (
+  SELECT a.dest_airport_seq_id AS airport_seq_id, date_diff('microsecond', a.due, b.crs_dep_time) // 60000000 AS transfer,
+         b.left_at < a.arrived_at + INTERVAL 30 MINUTE AS missed
+  FROM flown a JOIN flown b ON a.dest_airport_seq_id = b.origin_airport_seq_id
+   AND b.crs_dep_time >= a.due + INTERVAL 30 MINUTE AND b.crs_dep_time < a.due + INTERVAL 180 MINUTE
+)
+SELECT airport_seq_id, CAST(transfer // 30 * 30 AS INTEGER) AS transfer_min, count(*) AS connections,
+       count(*) FILTER (WHERE missed) AS missed, count(*) FILTER (WHERE missed) / count(*) AS missed_share
+FROM pairs GROUP BY 1, 2
+"""
+
+
+def connection_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often a change of planes fails at each airport, by scheduled transfer time."""
+    return connections.connection_risk(_corrected_current_flights(spark, sf_dir))

@@ -8,10 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlab import tables
 from flightlab.operators import airports as ap
 from flightlab.operators import events as ev
 from flightlab.operators import timecorrect as tc
-from flightlab.session import cut_lineage, ensure_parallelism
+from flightlab.session import cut_lineage, ensure_parallelism, scratch_path
 from flightlab.sources import jsonl
 from flightlab.sources.csvfiles import read_airport_csv
 from flightlab.sources.sinks import write_json_lines
@@ -41,21 +42,54 @@ def event_json(events: DataFrame) -> DataFrame:
     return events.select(*[F.col(c).alias(c.upper()) for c in events.columns])
 
 
-def run_event_batch(spark: SparkSession, airports_csv: str, polygons: DataFrame, lines: DataFrame,
-                    out_path: str) -> DataFrame:
-    """Write events, rejected flights and quarantined lines below ``out_path``; return the events."""
-    dim = airport_dimension_from_csv(spark, airports_csv, polygons)
+def write_events(lines: DataFrame, dimension: DataFrame, out_path: str) -> None:
+    """Write the events, rejected flights and quarantined lines of JSON-line records below ``out_path``."""
     lines = ensure_parallelism(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        events, rejects, quarantine = events_from_lines(lines, dim)
+        events, rejects, quarantine = events_from_lines(lines, dimension)
         write_json_lines(event_json(events), out_path + "/events")
         rejects.write.mode("overwrite").json(out_path + "/rejected")
         quarantine.write.mode("overwrite").json(out_path + "/quarantine")
     finally:
         lines.unpersist()
+
+
+def run_event_batch(spark: SparkSession, airports_csv: str, polygons: DataFrame, lines: DataFrame,
+                    out_path: str) -> DataFrame:
+    """Write events, rejected flights and quarantined lines below ``out_path``; return the events."""
+    write_events(lines, airport_dimension_from_csv(spark, airports_csv, polygons), out_path)
     return read_events(spark, out_path)
 
 
+def line_outcomes(lines: DataFrame, out_path: str) -> DataFrame:
+    """How the lines of each file fared in the event job that wrote ``out_path``, and the events they gave.
+
+    Every line has one outcome: 'empty', 'bad json', the reason why its flight was rejected, or
+    'corrected'.  A corrected flight may have no event, if it never left.
+    """
+    spark = lines.sparkSession
+    events = spark.read.schema("LINE_ID bigint").json(out_path + "/events").groupBy(F.col("LINE_ID").alias("line_id")).agg(
+        F.lit("corrected").alias("outcome"), F.count("*").alias("events"))
+    rejected = spark.read.schema("line_id bigint, reject_reason string").json(out_path + "/rejected").select(
+        "line_id", F.col("reject_reason").alias("outcome"), F.lit(0).alias("events"))
+    bad = spark.read.schema("line_id bigint").json(out_path + "/quarantine").select(
+        "line_id", F.lit("bad json").alias("outcome"), F.lit(0).alias("events"))
+    known = events.unionAll(rejected).unionAll(bad)
+    otherwise = F.when(jsonl.is_blank_line(F.col("line")), "empty").otherwise("corrected")
+    return (lines.select("line_id", "file_name", otherwise.alias("otherwise")).join(known, "line_id", "left")
+            .groupBy("file_name", F.coalesce("outcome", "otherwise").alias("outcome"))
+            .agg(F.count("*").alias("lines"), F.coalesce(F.sum("events"), F.lit(0)).alias("events")))
+
+
+def intake_audit(spark: SparkSession, sf_dir: str, out_path: str | None = None) -> DataFrame:
+    """Run the event job on the flight lines and account for every line of every file."""
+    out_path = out_path or scratch_path(spark, "intake")
+    lines = tables.read_table(spark, sf_dir, "flight_lines")
+    dimension = cut_lineage(ap.airport_timezones(tables.airports(spark, sf_dir), tables.tz_polygons(spark, sf_dir)))
+    write_events(lines, dimension, out_path)
+    return line_outcomes(lines, out_path)
+
+
 EVENT_JSON_SCHEMA = (
     "LINE_ID bigint, FLIGHT_ID bigint, EVENT_TYPE string, EVENT_TIME string, FL_DATE string, CARRIER string, "
     "FL_NUM int, ORIGIN_AIRPORT_SEQ_ID string, ORIGIN string, DEST_AIRPORT_SEQ_ID string, DEST string, "

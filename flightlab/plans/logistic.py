@@ -37,14 +37,14 @@ LABELED_FEATURES_SQL = ("SELECT flight_id, label, [dep_delay, taxi_out, distance
 PREDICT_PROBABILITY_SQL = f"SELECT flight_id, label, {_P_SQL} AS p FROM ({_labeled_sql('TRUE')})"
 PREDICT_CLASS_SQL = (f"SELECT flight_id, label, CASE WHEN {_P_SQL} > 0.5 THEN 1 ELSE 0 END AS predicted "
                      f"FROM ({_labeled_sql('TRUE')})")
-_HOLDOUT_P = f"(SELECT label, {_P_SQL} AS p FROM ({_labeled_sql('FALSE')}))"
+HOLDOUT_PROBABILITY_SQL = f"(SELECT label, {_P_SQL} AS p FROM ({_labeled_sql('FALSE')}))"
 _TRAIN_P = f"(SELECT label, {_P_SQL} AS p FROM ({_labeled_sql('TRUE')}))"
 THRESHOLD_EVALUATION_SQL = f"""
 SELECT count(*) FILTER (WHERE p < 0.7) AS total_cancel,
        CAST(count(*) FILTER (WHERE p < 0.7 AND label = 0) AS DOUBLE) / greatest(count(*) FILTER (WHERE p < 0.7), 1) AS correct_cancel,
        count(*) FILTER (WHERE p >= 0.7) AS total_noncancel,
        CAST(count(*) FILTER (WHERE p >= 0.7 AND label = 1) AS DOUBLE) / greatest(count(*) FILTER (WHERE p >= 0.7), 1) AS correct_noncancel
-FROM {_HOLDOUT_P}
+FROM {HOLDOUT_PROBABILITY_SQL}
 """
 ACCURACY_SQL = f"""SELECT count(*) AS n, avg(CASE WHEN (CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END) = label
                    THEN 1.0 ELSE 0.0 END) AS accuracy FROM {_TRAIN_P}"""
