@@ -1,9 +1,10 @@
 """Document statistics and robust multivariate outlier rules, as column expressions throughout.
 
-For every language and source the centre and the covariance of the transformed statistics are
-estimated on the three quarters of documents that lie closest together, found by repeated
-concentration steps towards the minimum covariance determinant.  Documents far outside that
-shape, by Mahalanobis distance, are rejected.
+For every language, and for every source within it, the centre and the covariance of the transformed
+statistics are estimated on the three quarters of documents that lie closest together.  Concentration
+steps from several starts lead to them, and the start that ends with the least determinant counts.  A
+source's shape is blended with its language's, the more so the fewer documents it has.  Documents far
+outside the blended shape, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -19,16 +20,19 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 KEPT_SHARE = 0.75
-CONCENTRATION_STEPS = 3
+#: Concentration ends when no shape's log determinant falls by more than this, or after so many steps.
+LEAST_GAIN = 0.01
+MAX_STEPS = 20
 #: Median of the chi-squared distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
 #: Documents beyond this squared distance are outliers: the 1 - 1e-6 quantile with four degrees of freedom.
 MAX_DISTANCE = 33.4
-#: Sources with fewer documents are pooled by language.
-MIN_SOURCE_ROWS = 200
+#: As many documents as this, of a source, weigh as much as its language does.
+LANGUAGE_WEIGHT = 200
 #: Least standard deviation of each transformed statistic: statistics that are zero almost everywhere vary too little.
 LEAST_SPREAD = {"word_length": 0.08, "symbol_share": 0.06, "duplicate_share": 0.08, "repeat_share": 0.05}
 FEATURES = list(LEAST_SPREAD)
+PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,44 +101,85 @@ def distance(row: Callable[[str], Column]) -> Column:
 
 
 def factored(shape: DataFrame) -> DataFrame:
-    """Replace covariances ``c_i_j`` by their Cholesky factor ``l_i_j``, with the least spreads added."""
-    for i, name in enumerate(FEATURES):
-        for j in range(i + 1):
-            value = F.coalesce(F.col(f"c_{i}_{j}"), F.lit(0.0))
-            for k in range(j):
-                value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            least = LEAST_SPREAD[name] ** 2
-            shape = shape.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(0.0)) + least) if i == j
-                                     else value / F.col(f"l_{j}_{j}"))
-    return shape.drop(*(f"c_{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)))
+    """Add the Cholesky factor ``l_i_j`` of the covariances ``c_i_j``, and half the log determinant."""
+    for i, j in PAIRS:
+        value = F.col(f"c_{i}_{j}")
+        for k in range(j):
+            value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
+        # The least spreads are part of the covariance, so only rounding can bring a pivot below them.
+        least = LEAST_SPREAD[FEATURES[i]] ** 2
+        shape = shape.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(least))) if i == j else value / F.col(f"l_{j}_{j}"))
+    return shape.withColumn("size", sum((F.log(f"l_{i}_{i}") for i in range(len(FEATURES))), F.lit(0.0)))
+
+
+def covariances() -> list[Column]:
+    """Covariances of the statistics with the least spreads added, as aggregates."""
+    return [(F.covar_pop(FEATURES[i], FEATURES[j]) + (LEAST_SPREAD[FEATURES[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in PAIRS]
+
+
+def starting_shapes(rows: DataFrame) -> DataFrame:
+    """Three starts for every group: narrow around the medians, as wide as all rows around them, and around the means."""
+    found = rows.groupBy("lang", "pool").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(f, 0.5, 1000).alias(f"median_{i}") for i, f in enumerate(FEATURES)),
+        *(F.avg(f).alias(f"average_{i}") for i, f in enumerate(FEATURES)), *covariances())
+
+    def start(number: int, centre: str, narrow: bool) -> Column:
+        shape = [F.lit((2 * LEAST_SPREAD[FEATURES[i]]) ** 2 if i == j else 0.0) if narrow else F.col(f"c_{i}_{j}") for i, j in PAIRS]
+        return F.struct(F.lit(number).alias("start"), *(F.col(f"{centre}_{i}").alias(f"mean_{i}") for i in range(len(FEATURES))),
+                        *(c.alias(f"c_{i}_{j}") for c, (i, j) in zip(shape, PAIRS)))
+
+    return factored(found.select("lang", "pool", "n", F.inline(F.array(
+        start(0, "median", True), start(1, "median", False), start(2, "average", False)))))
+
+
+def concentrated(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """One step for every shape: centre and covariance of the three quarters of its rows that are nearest to it."""
+    keys = ["lang", "pool", "start"]
+    measured = with_shapes(rows, shapes).select(*keys, "n", "size", *FEATURES, distance(F.col).alias("distance"))
+    limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit"))
+    close = with_shapes(measured, limits.withColumnRenamed("start", "of")).where("start = of and distance <= limit")
+    return factored(close.groupBy(*keys, "n", F.col("size").alias("size_before")).agg(
+        *(F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)), *covariances()))
 
 
 def robust_shapes(stats: DataFrame) -> DataFrame:
-    """One row per ``lang`` and ``pool``: mean, Cholesky factor and scale of the tightest three quarters."""
-    keys = ["lang", "pool"]
-    medians = stats.groupBy(*keys).agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"mean_{i}")
-                                         for i, f in enumerate(FEATURES)))
-    shape = medians.withColumns({f"l_{i}_{j}": F.lit(2 * LEAST_SPREAD[f] if i == j else 0.0)
-                                 for i, f in enumerate(FEATURES) for j in range(i + 1)})
-    for step in range(CONCENTRATION_STEPS + 1):
-        shape = cut_lineage(shape)
-        measured = with_shapes(stats, shape).withColumn("distance", distance(F.col))
-        if step == CONCENTRATION_STEPS:
-            scales = measured.groupBy(*keys).agg((F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-            return cut_lineage(with_shapes(shape, scales).withColumn("scale", F.greatest("scale", F.lit(1.0))))
-        measured = measured.select(*keys, *FEATURES, "distance")
-        limits = cut_lineage(measured.groupBy(*keys).agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("limit")))
-        close = with_shapes(measured, limits).where("distance <= limit")
-        shape = factored(close.groupBy(*keys).agg(
-            *(F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)),
-            *(F.covar_pop(f, FEATURES[j]).alias(f"c_{i}_{j}") for i, f in enumerate(FEATURES) for j in range(i + 1))))
-
-
-def with_shapes(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Mean and Cholesky factor of every ``lang`` and ``pool``, a struct of the source."""
+    source = F.struct("source")
+    # Each document counts for its source and, with a null pool, for its whole language.
+    rows = stats.select("lang", F.explode(F.array(source, F.when(F.lit(False), source))).alias("pool"), *FEATURES)
+    shapes = cut_lineage(starting_shapes(rows))
+    for _ in range(MAX_STEPS):
+        shapes = cut_lineage(concentrated(rows, shapes))
+        gain = shapes.agg(F.max(F.col("size_before") - F.col("size"))).first()[0]
+        if gain is None or 2 * gain <= LEAST_GAIN:
+            break
+    best = shapes.groupBy("lang", "pool").agg(F.min_by(F.struct(*(c for c in shapes.columns if c not in ("lang", "pool"))), "size").alias("best"))
+    best = cut_lineage(best.select("lang", "pool", "best.*"))
+    scales = with_shapes(rows, best).groupBy("lang", "pool").agg(
+        F.greatest(F.percentile_approx(distance(F.col), 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    return cut_lineage(blended(with_shapes(best, scales)))
+
+
+def blended(shapes: DataFrame) -> DataFrame:
+    """The shape of each source mixed with its language's, as if both had given their share of one group of documents."""
+    names = [f"mean_{i}" for i in range(len(FEATURES))] + [f"c_{i}_{j}" for i, j in PAIRS] + ["scale"]
+    whole = shapes.where("pool is null").select(F.col("lang").alias("whole_lang"), F.struct(*names).alias("whole"))
+    own = shapes.where("pool is not null").select("lang", "pool", "n", F.struct(*names).alias("own"))
+    both = own.join(whole, own["lang"].eqNullSafe(whole["whole_lang"]))
+    share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    mix = lambda value: share * value("own") + (1 - share) * value("whole")
+    apart = [F.col(f"own.mean_{i}") - F.col(f"whole.mean_{i}") for i in range(len(FEATURES))]
+    return factored(both.select(
+        "lang", "pool", *(mix(lambda side: F.col(f"{side}.mean_{i}")).alias(f"mean_{i}") for i in range(len(FEATURES))),
+        *((mix(lambda side: F.col(f"{side}.c_{i}_{j}") * F.col(f"{side}.scale")) + share * (1 - share) * apart[i] * apart[j]).alias(f"c_{i}_{j}")
+          for i, j in PAIRS)))
+
+
+def with_shapes(rows: DataFrame, shapes: DataFrame, how: str = "inner") -> DataFrame:
     """Join per-group values to rows; null languages and sources match each other."""
     renamed = shapes.withColumnsRenamed({"lang": "shape_lang", "pool": "shape_pool"})
     matches = rows["lang"].eqNullSafe(renamed["shape_lang"]) & rows["pool"].eqNullSafe(renamed["shape_pool"])
-    return rows.join(renamed, matches).drop("shape_lang", "shape_pool")
+    return rows.join(renamed, matches, how).drop("shape_lang", "shape_pool")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -149,17 +194,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        text_statistics(F.col(text_col)).alias("s"))
     stats = cut_lineage(read.select("id", "lang", "source", "s.*").withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
-    sizes = (stats.where(~F.col("base_failed")).groupBy("lang", "source").count()
-             .where(F.col("count") >= MIN_SOURCE_ROWS).select("lang", F.struct("source").alias("pool"), F.col("source").alias("own")))
-    sizes = sizes.withColumnsRenamed({"lang": "own_lang"})
-    pooled = stats.join(sizes, stats["lang"].eqNullSafe(sizes["own_lang"]) & stats["source"].eqNullSafe(sizes["own"]),
-                        "left").drop("own", "own_lang")
-    pooled = transformed(pooled)
-    shapes = robust_shapes(pooled.where(~F.col("base_failed")))
-    renamed = shapes.withColumnsRenamed({"lang": "shape_lang", "pool": "shape_pool"})
-    judged = pooled.join(renamed, pooled["lang"].eqNullSafe(renamed["shape_lang"])
-                         & pooled["pool"].eqNullSafe(renamed["shape_pool"]), "left")
-    far = distance(F.col) / F.col("scale")
+    stats = transformed(stats)
+    shapes = robust_shapes(stats.where(~F.col("base_failed")))
+    judged = with_shapes(stats.withColumn("pool", F.struct("source")), shapes, "left")
+    far = distance(F.col)
     return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", far.alias("distance"),
                          (~F.col("base_failed") & F.coalesce(far <= MAX_DISTANCE, F.lit(True))).alias("kept"))

@@ -88,6 +88,31 @@ def test_outlier_rules_reject_the_odd_one(spark, odd):
     assert outliers.judge_documents(odd.limit(0)).count() == 0
 
 
+def test_outlier_shapes_come_from_the_majority(spark):
+    # Made-up statistics: four in five rows follow one correlated shape, the others lie together elsewhere.
+    rng = np.random.default_rng(5)
+    usual = rng.multivariate_normal([2, 1, 1, 1], [[0.2, 0.1, 0, 0], [0.1, 0.2, 0, 0], [0, 0, 0.1, 0], [0, 0, 0, 0.1]], 800)
+    strange = rng.normal([6, 6, 6, 6], 0.1, (200, 4))
+    large, small = [("en", "big", *map(float, r)) for r in (*usual, *strange)], [("en", None, *map(float, r)) for r in usual[:3]]
+    rows = spark.createDataFrame(large + small, "lang string, source string, " + ", ".join(f"{f} double" for f in outliers.FEATURES))
+    shapes = outliers.robust_shapes(rows)
+    assert {r["pool"]["source"] for r in shapes.collect()} == {"big", None}
+    judged = outliers.with_shapes(rows.withColumn("pool", F.struct("source")), shapes).withColumn("far", outliers.distance(F.col) > outliers.MAX_DISTANCE)
+    assert judged.where("far").count() == judged.where("far and word_length > 5").count() == 200
+
+
+def test_source_size_changes_its_shape_smoothly(spark):
+    # Made-up statistics: a source that differs from its language, with one document more each time.
+    rng = np.random.default_rng(6)
+    own, rest = rng.normal(3, 0.1, (202, 4)), rng.normal(2, 0.1, (400, 4))
+    means = []
+    for n in (199, 200, 201):
+        rows = [("en", "own", *map(float, r)) for r in own[:n]] + [("en", "rest", *map(float, r)) for r in rest]
+        table = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{f} double" for f in outliers.FEATURES))
+        means.append(outliers.robust_shapes(table).where("pool.source = 'own'").first()["mean_0"])
+    assert 2.3 < min(means) and max(means) < 2.8 and max(means) - min(means) < 0.02
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     ship_package(spark)
     rng = random.Random(2)
