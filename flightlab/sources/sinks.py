@@ -30,9 +30,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     return path
 
 
+#: Text outputs are compressed, since the repeated field names make up most of them.  A compressed file
+#: can't be split between readers, so its length is limited.
+TEXT_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
+
 def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write one JSON object per row in sharded text files; NULL fields are left out."""
+    """Write one JSON object per row in sharded, compressed text files; NULL fields are left out."""
     (df.write.mode("overwrite")
+       .options(**TEXT_OPTIONS)
        .option("ignoreNullFields", True)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")

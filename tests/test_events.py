@@ -1,4 +1,5 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,15 @@ def test_jsonl_sink_reads_back(spark, sf_dir):
     assert match and match[0]["ARR_TIME"] == sample["arr_time"].strftime("%Y-%m-%d %H:%M:%S")
 
 
+def stored_bytes(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_jsonl_sink_takes_little_space(spark, small_dir, tmp_path):
+    lines = plan.jsonl_sink(spark, small_dir, str(tmp_path / "events"))
+    assert stored_bytes(tmp_path) < lines.agg(F.sum(F.octet_length("line"))).first()[0] / 4
+
+
 def test_read_jsonl_files(spark, tmp_path):
     # made-up shard file: two records, a blank line and a truncated one
     path = tmp_path / "flights-00000.jsonl"
