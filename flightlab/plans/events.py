@@ -12,7 +12,7 @@ from flightlab.operators import events as ev
 from flightlab.plans.airports import TIMEZONE_CORRECT_SQL, corrected_flights
 from flightlab.session import scratch_path
 from flightlab.sources import jsonl
-from flightlab.sources.sinks import read_text_lines, write_json_lines
+from flightlab.sources.sinks import TEXT_OPTIONS, read_text_lines, write_json_lines
 
 EVENT_COLUMNS = [
     "flight_id", "event_type", "event_time", "fl_date", "carrier", "fl_num", "origin_airport_seq_id",
@@ -89,7 +89,7 @@ def route_by_type(spark: SparkSession, sf_dir: str, out_path: str | None = None)
     """Events as (topic, JSON value), written as one folder per topic."""
     routed = ev.route_by_type(flight_events(spark, sf_dir))
     out_path = out_path or scratch_path(spark, "topics")
-    routed.write.mode("overwrite").partitionBy("topic").text(out_path)
+    routed.write.mode("overwrite").options(**TEXT_OPTIONS).partitionBy("topic").text(out_path)
     return spark.read.text(out_path).select("topic", "value")
 
 

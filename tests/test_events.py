@@ -99,6 +99,11 @@ def test_jsonl_sink_takes_little_space(spark, small_dir, tmp_path):
     assert stored_bytes(tmp_path) < lines.agg(F.sum(F.octet_length("line"))).first()[0] / 4
 
 
+def test_topics_take_little_space(spark, small_dir, tmp_path):
+    routed = plan.route_by_type(spark, small_dir, str(tmp_path / "topics"))
+    assert stored_bytes(tmp_path) < routed.agg(F.sum(F.octet_length("value"))).first()[0] / 4
+
+
 def test_read_jsonl_files(spark, tmp_path):
     # made-up shard file: two records, a blank line and a truncated one
     path = tmp_path / "flights-00000.jsonl"
