@@ -238,8 +238,10 @@ def _train_shard_fn(net_json: str, adam_json: str, shards: int, cfg: TrainConfig
         net = Network.from_json(net_json)
         adam = json.loads(adam_json)
         names = net.names()
-        m = {k: np.asarray(adam["m"][k]) if adam["m"] else np.zeros_like(net.params[k]) for k in names}
-        v = {k: np.asarray(adam["v"][k]) if adam["v"] else np.zeros_like(net.params[k]) for k in names}
+        # One vector holds all parameters, so a step updates them at once; the network's arrays are views of it.
+        params = net.flat()
+        net.params = net.unflat(params)
+        m, v = (np.concatenate([np.asarray(adam[a][k]).ravel() for k in names]) if adam[a] else np.zeros_like(params) for a in ("m", "v"))
         t = int(adam["t"])
         shard = int(pdf["shard"].iloc[0])
         pdf = pdf.sort_values("row_key", kind="mergesort").reset_index(drop=True)
@@ -270,14 +272,11 @@ def _train_shard_fn(net_json: str, adam_json: str, shards: int, cfg: TrainConfig
             sq_sum += float(((prob - y) ** 2).sum())
             seen += len(y)
             t += 1
-            for k in names:
-                m[k] = b1 * m[k] + (1 - b1) * grads[k]
-                v[k] = b2 * v[k] + (1 - b2) * grads[k] ** 2
-                mh = m[k] / (1 - b1 ** t)
-                vh = v[k] / (1 - b2 ** t)
-                net.params[k] = net.params[k] - lr * mh / (np.sqrt(vh) + eps)
-        values = [d[k].ravel() for d in (net.params, m, v) for k in names]
-        state = np.concatenate([*values, np.array([loss_sum, acc_sum, sq_sum]) / seen])
+            grad = np.concatenate([grads[k].ravel() for k in names])
+            m = b1 * m + (1 - b1) * grad
+            v = b2 * v + (1 - b2) * grad ** 2
+            params -= lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
+        state = np.concatenate([params, m, v, np.array([loss_sum, acc_sum, sq_sum]) / seen])
         return pd.DataFrame({"seen": [seen], "t": [t], "state": [state]})
     return run
 
