@@ -40,13 +40,15 @@ FLIGHT_FIELDS = [
 def parsed_object(text: Column) -> Column:
     """The text as a VARIANT when it is one complete JSON object, else NULL.
 
-    The parser ignores what follows a first value.  Text after the object would break the array
-    or the object that it is wrapped in here.
+    The parser ignores what follows a first value.  An object whose only closing brace ends the text
+    has nothing after it and is parsed once.  In other texts, anything after the object would break the
+    array or the object that it is wrapped in here.
     """
+    flat = text.rlike(r"\A[ \t\r\n]*\{[^}]*\}[ \t\r\n]*\z")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     alone = text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z") & named.isNotNull()
-    return F.when(alone & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    return F.when(flat, F.try_parse_json(text)).when(alone & F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def accept_repeated_keys(df: DataFrame) -> DataFrame:

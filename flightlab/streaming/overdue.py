@@ -22,8 +22,11 @@ def flight_progress(messages: DataFrame) -> DataFrame:
     Messages without a readable flight id share one row; they only tell how late it is by now (``seen``).
     """
     data = messages.select("event_type", "publish_time", "message_id", "notify_time", parsed_object(F.col("event_data")).alias("data"))
-    took_off = F.struct("publish_time", "message_id", F.col("notify_time").alias("took_off_at"), variant_field(F.col("data"), "DEST", "string").alias("dest"))
-    return data.groupBy(variant_field(F.col("data"), "FLIGHT_ID", "bigint").alias("flight_id")).agg(
+    # Only the two fields go on to the grouping, not the whole parsed message.
+    fields = data.select("event_type", "publish_time", "message_id", "notify_time", variant_field(F.col("data"), "FLIGHT_ID", "bigint").alias("flight_id"),
+                         variant_field(F.col("data"), "DEST", "string").alias("dest"))
+    took_off = F.struct("publish_time", "message_id", F.col("notify_time").alias("took_off_at"), "dest")
+    return fields.groupBy("flight_id").agg(
         F.min(F.when(F.col("event_type") == "wheelsoff", took_off)).alias("off"),
         F.min(F.when(F.col("event_type") == "arrived", F.col("publish_time"))).alias("arrival_published_at"),
         F.max("publish_time").alias("seen"))
