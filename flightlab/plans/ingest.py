@@ -77,14 +77,14 @@ def latest_flight_records(spark: SparkSession, sf_dir: str, table_path: str | No
 def current_flights_refresh(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
     """Apply the monthly deliveries to the stored table in order and return what each one changed.
 
+    Each flight's records are applied in the order of the deliveries, in one pass over the table.
     Deliveries that the table already has are skipped, so a run that failed midway is simply repeated.
     """
     flights = tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)
     table = current_table(spark, flights, table_path)
     done = {r["delivery"] for r in table.versions().select("delivery").collect()}
-    for year, month in sorted(map(tuple, flights.select("archive_year", "archive_month").distinct().collect())):
-        if f"{year}-{month}" not in done:
-            table.merge(flights.where((F.col("archive_year") == year) & (F.col("archive_month") == month)), f"{year}-{month}")
+    found = sorted(map(tuple, flights.select("archive_year", "archive_month").distinct().collect()))
+    table.merge_in_order(flights, [(year, month) for year, month in found if f"{year}-{month}" not in done])
     part = lambda i: F.split("delivery", "-")[i].cast("int")
     return table.versions().select(part(0).alias("archive_year"), part(1).alias("archive_month"), "delivered", "inserted", "updated",
                                    "unchanged", "stored")

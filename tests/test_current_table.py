@@ -1,5 +1,7 @@
 """The stored table of current rows: deliveries, repeats and failures."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,19 @@ def test_only_touched_buckets_are_rewritten(spark, table):
     assert table.read().count() == 40
 
 
+def test_waiting_deliveries_are_applied_in_order_and_written_once(spark, table):
+    third = [(1, 2015, 3, 5.0), (2, 2015, 3, 7.0), (2, 2015, 3, 7.0), (4, 2015, 3, None)]
+    months = {(2015, 1): FIRST, (2015, 2): SECOND, (2015, 3): third}
+    single = CurrentTable(spark, scratch_path(spark, "current"), table.schema, buckets=3)
+    # The second month comes late, when the third is stored already.
+    for batch in ([(2015, 1), (2015, 3)], [(2015, 2)]):
+        expected = [changes(single.merge(spark.createDataFrame(months[m], COLUMNS), str(m))) for m in batch]
+        rows = spark.createDataFrame([r for m in months.values() for r in m], COLUMNS)
+        assert [changes(e) for e in table.merge_in_order(rows, batch)] == expected
+        assert sorted(table.read().collect(), key=str) == sorted(single.read().collect(), key=str)
+    assert len(os.listdir(f"{table.path}/data")) == 2
+
+
 def test_monthly_deliveries_match_sql_and_can_be_repeated(spark, small_dir):
     import duckdb
     con = duckdb.connect()
