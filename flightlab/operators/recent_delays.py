@@ -40,14 +40,14 @@ def known_delays(airport: str, at: Column, delay: Column, span: int) -> list[Col
     return [change(at, own_slice, 1), change(own_slice + span - 1, own_slice + span, 1), change(at + span, own_slice + span, -1)]
 
 
-def with_actual_times(corrected: DataFrame) -> DataFrame:
-    """Flights that departed, with the microseconds at which they ``left`` and ``arrived``.
+def actual_times(corrected: DataFrame) -> DataFrame:
+    """Flights with the microseconds at which they ``left`` and ``arrived``, null if not known.
 
     A flight left ``dep_delay`` minutes after its scheduled departure, and arrived as much later as its
     arrival time follows its departure time.
     """
     left = instant(F.col("crs_dep_time")) + F.round(F.col("dep_delay") * MINUTE).cast("long")
-    return corrected.withColumn("left", left).where("left is not null").withColumn(
+    return corrected.withColumn("left", left).withColumn(
         "arrived", F.col("left") + instant(F.col("arr_time")) - instant(F.col("dep_time")))
 
 
@@ -58,7 +58,7 @@ def recent_delay_features(corrected: DataFrame, span_minutes: int = 60) -> DataF
     The span includes its start and excludes ``left_at`` itself, so no flight counts for itself.
     """
     span = span_minutes * MINUTE
-    flights = with_actual_times(corrected)
+    flights = actual_times(corrected).where("left is not null")
 
     def timeline(side: str, airport: str, at: str, delay: str) -> DataFrame:
         asked = F.struct(F.col(airport).alias("airport"), slice_start(F.col("left"), span).alias("slice"), F.col("left").alias("at"),

@@ -370,8 +370,8 @@ FROM f LEFT JOIN departed USING (flight_id) LEFT JOIN arrived USING (flight_id)
 """
 
 
-def _corrected_current_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    current = latest_records(ensure_parallelism(tables.flights(spark, sf_dir).select(*tables.FLIGHT_COLUMNS)))
+def _corrected_current_flights(spark: SparkSession, sf_dir: str, columns: list[str] = tables.FLIGHT_COLUMNS) -> DataFrame:
+    current = latest_records(ensure_parallelism(tables.flights(spark, sf_dir).select(*columns)))
     corrected, _rejects = tc.timezone_correct(current, _airport_dimension(spark, sf_dir))
     return corrected
 
@@ -397,4 +397,6 @@ FROM pairs GROUP BY 1, 2
 
 def connection_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often a change of planes fails at each airport, by scheduled transfer time."""
-    return connections.connection_risk(_corrected_current_flights(spark, sf_dir))
+    columns = ["flight_id", "archive_year", "archive_month", "fl_date", "origin_airport_seq_id", "dest_airport_seq_id",
+               *CLOCK_FIELDS, "dep_delay", "arr_delay", "cancelled", "diverted"]
+    return connections.connection_risk(_corrected_current_flights(spark, sf_dir, columns))

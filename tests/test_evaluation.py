@@ -1,9 +1,14 @@
 """Decisions, probabilities and models judged on held-out days."""
 
+import datetime as dt
+import random
+from collections import defaultdict
+
 import numpy as np
 
 from flightlab.models import judging
 from flightlab.models.logistic import FEATURES, Weights
+from flightlab.operators import connections
 from flightlab.plans import airports, evaluation
 from tests.conftest import assert_same_rows
 
@@ -66,3 +71,27 @@ def test_recent_delay_models_are_fitted_and_saved(spark, sf_dir, tmp_path):
 
 def test_connection_risk_matches_sql(spark, sf_dir, duck):
     assert_same_rows(airports.connection_risk(spark, sf_dir), duck, airports.CONNECTION_RISK_SQL)
+
+
+def test_connections_equal_brute_force_without_pairing_flights(spark):
+    # Made-up flights between two airports, early and late ones, at times with fractions of a minute.
+    rng, start = random.Random(4), dt.datetime(2015, 3, 1)
+    later = lambda at, minutes: at + dt.timedelta(minutes=minutes)
+    rows = []
+    for i in range(300):
+        leaves, delay, late = later(start, rng.randrange(600)), rng.choice([-40.0, -5.0, 0.0, 12.5, 90.0]), rng.choice([None, -20.0, 0.0, 7.5, 130.0])
+        rows.append(("ab"[i % 2], "ba"[i % 2], leaves, later(leaves, int(delay)), later(leaves, int(delay) + rng.randrange(40, 90)), delay, late, 0, int(i % 50 == 0)))
+    found = connections.connection_risk(spark.createDataFrame(
+        rows, "origin_airport_seq_id string, dest_airport_seq_id string, crs_dep_time timestamp_ntz, dep_time timestamp_ntz, arr_time timestamp_ntz, "
+              "dep_delay double, arr_delay double, cancelled int, diverted int"), least=40, most=130)
+    expected = defaultdict(lambda: [0, 0])
+    flown = [(o, d, s, later(s, delay), later(s, delay) + (a - t), late) for o, d, s, t, a, delay, late, _, diverted in rows if not diverted]
+    for _, airport, _, _, arrived, late in flown:
+        for origin, _, leaves, left, _, _ in flown if late is not None else []:
+            transfer = (leaves - later(arrived, -late)) / dt.timedelta(minutes=1)
+            if origin == airport and 40 <= transfer < 130:
+                count = expected[airport, int(transfer // 30 * 30)]
+                count[0] += 1
+                count[1] += left < later(arrived, 40)
+    assert {(r[0], r[1]): [r[2], r[3]] for r in found.collect()} == expected
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
