@@ -30,9 +30,9 @@ def airport_dimension_from_csv(spark: SparkSession, airports_csv: str, polygons:
     return cut_lineage(ap.airport_timezones(read_airport_csv(spark, airports_csv), polygons))
 
 
-def events_from_lines(lines: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(events with line_id, rejected flights, quarantined lines) from JSON-line records."""
-    records, quarantine = jsonl.jsonl_scan(ensure_parallelism(lines))
+def events_from_lines(scanned: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(events with line_id, rejected flights, quarantined lines) from the rows of ``jsonl.scanned_lines``."""
+    records, quarantine = jsonl.split_lines(scanned)
     good, rejects = tc.timezone_correct(records, dimension, keep=["line_id"])
     return ev.flight_events(good), rejects, quarantine
 
@@ -43,15 +43,22 @@ def event_json(events: DataFrame) -> DataFrame:
 
 
 def write_events(lines: DataFrame, dimension: DataFrame, out_path: str) -> None:
-    """Write the events, rejected flights and quarantined lines of JSON-line records below ``out_path``."""
-    lines = ensure_parallelism(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the events, rejected flights and quarantined lines of JSON-line records below ``out_path``.
+
+    All three are written from the parsed lines, so each line is parsed once.
+    """
+    write_outputs(lines, dimension, *(f"{out_path}/{name}" for name in ("events", "rejected", "quarantine")))
+
+
+def write_outputs(lines: DataFrame, dimension: DataFrame, events_path: str, rejected_path: str, quarantine_path: str) -> None:
+    scanned = jsonl.scanned_lines(ensure_parallelism(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        events, rejects, quarantine = events_from_lines(lines, dimension)
-        write_json_lines(event_json(events), out_path + "/events")
-        rejects.write.mode("overwrite").json(out_path + "/rejected")
-        quarantine.write.mode("overwrite").json(out_path + "/quarantine")
+        events, rejects, quarantine = events_from_lines(scanned, dimension)
+        write_json_lines(event_json(events), events_path)
+        rejects.write.mode("overwrite").json(rejected_path)
+        quarantine.write.mode("overwrite").json(quarantine_path)
     finally:
-        lines.unpersist()
+        scanned.unpersist()
 
 
 def run_event_batch(spark: SparkSession, airports_csv: str, polygons: DataFrame, lines: DataFrame,

@@ -76,6 +76,14 @@ def number_field(v: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), value.try_cast("double"))
 
 
+def scanned_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id", fields=FLIGHT_FIELDS) -> DataFrame:
+    """Each line that isn't empty: its id and typed fields, and its text only if it is not one JSON object."""
+    parsed = accept_repeated_keys(lines).where(~is_blank_line(F.col(line_col))).select(
+        id_col, line_col, parsed_object(F.col(line_col)).alias("_v"))
+    return parsed.select(id_col, *[variant_field(F.col("_v"), key, t).alias(name) for name, key, t in fields],
+                         F.when(F.col("_v").isNull(), F.col(line_col)).alias(line_col))
+
+
 def jsonl_scan(lines: DataFrame, line_col: str = "line", id_col: str = "line_id",
                fields=FLIGHT_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Return (typed flight rows, quarantined lines).
@@ -83,12 +91,13 @@ def jsonl_scan(lines: DataFrame, line_col: str = "line", id_col: str = "line_id"
     Empty lines give nothing; lines that are not one JSON object go to the
     quarantine output with their id and text.
     """
-    tagged = (accept_repeated_keys(lines).where(~is_blank_line(F.col(line_col)))
-              .withColumn("_v", parsed_object(F.col(line_col))))
-    good = tagged.where(F.col("_v").isNotNull()).select(
-        id_col, *[variant_field(F.col("_v"), key, t).alias(name) for name, key, t in fields])
-    bad = tagged.where(F.col("_v").isNull()).select(id_col, line_col)
-    return good, bad
+    return split_lines(scanned_lines(lines, line_col, id_col, fields), line_col, id_col)
+
+
+def split_lines(scanned: DataFrame, line_col: str = "line", id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
+    """(typed flight rows, quarantined lines) of ``scanned_lines``."""
+    return (scanned.where(F.col(line_col).isNull()).drop(line_col),
+            scanned.where(F.col(line_col).isNotNull()).select(id_col, line_col))
 
 
 def read_jsonl_files(spark, path: str) -> DataFrame:

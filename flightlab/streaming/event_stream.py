@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlab.plans.event_job import event_json, events_from_lines
 from flightlab.plans.event_job import read_events as read_batch_events
-from flightlab.sources.sinks import write_json_lines
+from flightlab.plans.event_job import write_outputs
 
 
 def start_event_stream(lines: DataFrame, dimension: DataFrame, out_path: str, checkpoint: str,
@@ -24,14 +23,7 @@ def start_event_stream(lines: DataFrame, dimension: DataFrame, out_path: str, ch
     dim = F.broadcast(dimension)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            events, rejects, quarantine = events_from_lines(batch, dim)
-            write_json_lines(event_json(events), f"{out_path}/events/batch={batch_id}")
-            rejects.write.mode("overwrite").json(f"{out_path}/rejected/batch={batch_id}")
-            quarantine.write.mode("overwrite").json(f"{out_path}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        write_outputs(batch, dim, *(f"{out_path}/{name}/batch={batch_id}" for name in ("events", "rejected", "quarantine")))
 
     writer = (lines.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint)

@@ -113,3 +113,10 @@ def test_read_jsonl_files(spark, tmp_path):
     good, bad = jsonl.jsonl_scan(lines)
     assert sorted((r.flight_id, r.dep_time) for r in good.collect()) == [(1, "0830"), (2, None)]
     assert [r.line for r in bad.collect()] == ['{"FLIGHT_']
+
+
+def test_parsed_lines_keep_only_the_text_of_bad_ones(spark):
+    # Made-up lines: a record, two that are none, and an empty one.
+    lines = spark.createDataFrame([(1, '{"FLIGHT_ID": 7}'), (2, "[1]"), (3, "{"), (4, "")], "line_id long, line string")
+    rows = jsonl.scanned_lines(lines).select("line_id", "flight_id", "line").collect()
+    assert sorted(map(tuple, rows)) == [(1, 7, None), (2, None, "[1]"), (3, None, "{")]
