@@ -29,17 +29,19 @@ def decisive_messages(messages: DataFrame) -> DataFrame:
     """Per flight, its last published take-off and arrival message; of several at once, that with the highest id."""
     data = messages.where(F.col("event_type").isin("wheelsoff", "arrived")).select(
         "event_type", "publish_time", "message_id", "notify_time", parsed_object(F.col("event_data")).alias("data"))
-    fields = data.select("*", variant_field(F.col("data"), "FLIGHT_ID", "bigint").alias("flight_id")).where("flight_id is not null")
+    number = lambda key, name: number_field(F.col("data"), key).alias(name)
+    text = lambda key, name: variant_field(F.col("data"), key, "string").alias(name)
+    # Only these fields go on to the grouping, not the whole parsed message.
+    fields = data.select("event_type", "publish_time", "message_id", "notify_time", variant_field(F.col("data"), "FLIGHT_ID", "bigint").alias("flight_id"),
+                         number("DEP_DELAY", "dep_delay"), number("TAXI_OUT", "taxi_out"), number("ARR_DELAY", "arr_delay"),
+                         text("ORIGIN_AIRPORT_SEQ_ID", "from_id"), text("DEST_AIRPORT_SEQ_ID", "to_id"))
 
     def last(kind: str, *values: Column) -> Column:
         return F.max(F.when(F.col("event_type") == kind, F.struct("publish_time", "message_id", *values)))
 
-    number = lambda key, name: number_field(F.col("data"), key).alias(name)
-    text = lambda key, name: variant_field(F.col("data"), key, "string").alias(name)
-    return fields.groupBy("flight_id").agg(
-        last("wheelsoff", F.col("notify_time").alias("event_time"), number("DEP_DELAY", "dep_delay"), number("TAXI_OUT", "taxi_out"),
-             text("ORIGIN_AIRPORT_SEQ_ID", "from_id"), text("DEST_AIRPORT_SEQ_ID", "to_id")).alias("off"),
-        last("arrived", number("ARR_DELAY", "arr_delay")).alias("arrival"))
+    return fields.where("flight_id is not null").groupBy("flight_id").agg(
+        last("wheelsoff", F.col("notify_time").alias("event_time"), F.col("dep_delay"), F.col("taxi_out"), F.col("from_id"), F.col("to_id")).alias("off"),
+        last("arrived", F.col("arr_delay")).alias("arrival"))
 
 
 def score(flights: DataFrame, distances: DataFrame, weights: Weights = EXAMPLE_WEIGHTS, threshold: float = CANCEL_THRESHOLD) -> DataFrame:

@@ -69,3 +69,8 @@ def test_delay_windows_do_not_depend_on_batches(spark, small_duck, messages, fil
     messages.repartition(files, "publish_time", "event_data").write.parquet(folder)
     run(spark, start, messages.schema, folder)
     assert_same_rows(delay_windows.read_delay_windows(spark, out), small_duck, delay_windows.AIRPORT_DELAY_WINDOWS_SQL)
+
+
+def test_only_fields_of_messages_are_grouped(messages):
+    plan = live_scores.decisive_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant_get" not in plan.split("\n")[0] and "variant_get" in plan
