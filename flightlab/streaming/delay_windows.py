@@ -16,17 +16,22 @@ from flightlab.streaming.state import state_on_disk
 SUMS = ["n_departed", "n_dep_delay", "dep_delay", "n_arrived", "n_arr_delay", "arr_delay"]
 
 
-def slot_sums(messages: DataFrame, slide_minutes: int) -> DataFrame:
-    """Counts and sums of the departure and arrival delays in each slot at each airport."""
+def airport_delays(messages: DataFrame, slide_minutes: int) -> DataFrame:
+    """The slot, airport and delay of each departure and arrival message."""
     departed, arrived = F.col("event_type") == "departed", F.col("event_type") == "arrived"
-    data = messages.where(departed | arrived).select("event_type", "notify_time", parsed_object(F.col("event_data")).alias("data"))
+    data = messages.where(departed | arrived).select("message_id", "event_type", "notify_time", parsed_object(F.col("event_data")).alias("data"))
     airport = F.when(departed, variant_field(F.col("data"), "ORIGIN_AIRPORT_SEQ_ID", "string")).otherwise(
         variant_field(F.col("data"), "DEST_AIRPORT_SEQ_ID", "string"))
     seconds = F.unix_seconds("notify_time")
-    events = data.select("event_type", (seconds - F.pmod(seconds, F.lit(60 * slide_minutes))).alias("slot"), airport.alias("airport_seq_id"),
+    return data.select("message_id", "event_type", (seconds - F.pmod(seconds, F.lit(60 * slide_minutes))).alias("slot"), airport.alias("airport_seq_id"),
                          F.when(departed, number_field(F.col("data"), "DEP_DELAY")).alias("dep_delay"),
-                         F.when(arrived, number_field(F.col("data"), "ARR_DELAY")).alias("arr_delay")).where("airport_seq_id is not null")
-    return events.groupBy("slot", "airport_seq_id").agg(
+                         F.when(arrived, number_field(F.col("data"), "ARR_DELAY")).alias("arr_delay"))
+
+
+def slot_sums(delays: DataFrame) -> DataFrame:
+    """Counts and sums of the departure and arrival delays in each slot at each airport."""
+    departed, arrived = F.col("event_type") == "departed", F.col("event_type") == "arrived"
+    return delays.where("airport_seq_id is not null").groupBy("slot", "airport_seq_id").agg(
         F.count_if(departed).alias("n_departed"), F.count("dep_delay").alias("n_dep_delay"), F.sum("dep_delay").alias("dep_delay"),
         F.count_if(arrived).alias("n_arrived"), F.count("arr_delay").alias("n_arr_delay"), F.sum("arr_delay").alias("arr_delay"))
 
@@ -38,10 +43,11 @@ def start_delay_windows(messages: DataFrame, out_path: str, checkpoint: str, sli
     message id.  A batch that is run again after a failure replaces its own sums.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slot_sums(batch, slide_minutes).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        slot_sums(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     with state_on_disk(messages.sparkSession):
-        return (messages.dropDuplicates(["message_id"]).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        # Parsed first, so that only ids and delays are shuffled, not the messages' text.
+        return (airport_delays(messages, slide_minutes).dropDuplicates(["message_id"]).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
 

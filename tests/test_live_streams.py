@@ -74,3 +74,7 @@ def test_delay_windows_do_not_depend_on_batches(spark, small_duck, messages, fil
 def test_only_fields_of_messages_are_grouped(messages):
     plan = live_scores.decisive_messages(messages)._jdf.queryExecution().optimizedPlan().toString()
     assert "variant_get" not in plan.split("\n")[0] and "variant_get" in plan
+
+
+def test_delays_leave_the_text_of_messages_behind(messages):
+    assert delay_windows.airport_delays(messages, 5).columns == ["message_id", "event_type", "slot", "airport_seq_id", "dep_delay", "arr_delay"]
