@@ -25,7 +25,8 @@ def start_replay_counts(messages: DataFrame, start: dt.datetime, span_seconds: i
     span = int(span_seconds)
     offset = f"{_epoch_seconds(start) % span} seconds"
     start_ts = F.lit(start).cast("timestamp")
-    counted = (messages.where(F.col("notify_time") >= start_ts)
+    # Only these columns are shuffled, not the messages' text.
+    counted = (messages.select("message_id", "event_type", "notify_time").where(F.col("notify_time") >= start_ts)
                .withWatermark("notify_time", lateness)
                .dropDuplicatesWithinWatermark(["message_id"])
                .groupBy(F.window("notify_time", f"{span} seconds", startTime=offset), "event_type")
