@@ -27,7 +27,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def powers(n: int, base: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     """The first ``n`` powers of an odd number, modulo 2**64."""
     if len(_POWERS.get(base, ())) < n:
-        _POWERS[base] = np.cumprod(np.append(np.uint64(1), np.full(max(n, 1 << 21), base, dtype=np.uint64)))
+        _POWERS[base] = np.cumprod(np.append(np.uint64(1), np.full(1 << max(19, n.bit_length()), base, dtype=np.uint64)))
     return _POWERS[base][:n]
 
 

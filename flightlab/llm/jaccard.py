@@ -28,6 +28,8 @@ from flightlab.llm.storage import COMMON_SHARE, stored
 
 #: Documents, and n-grams, of a block of candidates.
 BLOCK, BLOCK_GRAMS = 1024, 1 << 18
+#: Bytes of text that are hashed at a time; the arrays behind it are many times as large.
+TEXT_BYTES = 500_000
 #: Columns of one fragment when overlaps are counted.
 FRAGMENT = 2048
 #: Sets that can differ in at most so many n-grams count as small.
@@ -161,7 +163,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def hashed(batches):
         for batch in batches:
             row = 0
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), TEXT_BYTES):
                 yield batch.column(0).slice(row, len(texts)), shingle_sets(texts, size)
                 row += len(texts)
 
@@ -209,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def verify(table: pa.Table) -> pa.Table:
         table = table.sort_by("component")
         ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy()
-        sets = [s for texts in text_slices(table.column("text").combine_chunks()) for s in shingle_sets(texts, size)]
+        sets = [s for texts in text_slices(table.column("text").combine_chunks(), TEXT_BYTES) for s in shingle_sets(texts, size)]
         found = []
         cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])).tolist() + [len(ids)]
         for a, b in zip(cuts, cuts[1:]):

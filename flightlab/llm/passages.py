@@ -164,7 +164,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
 
     spans_of_text = later.groupBy(F.col("id").alias("repeat_id")).agg(F.collect_list(F.struct("place", "words")).alias("spans"))
-    repeats = stored(spans_of_text.select("repeat_id", stretches_of("spans").alias("stretches")).where("size(stretches) > 0"), "repeats")
+    # Filtered after writing: a filter on the stretches would compute them twice, in twice as many Python workers.
+    repeats = stored(spans_of_text.select("repeat_id", stretches_of("spans").alias("stretches")), "repeats").where("size(stretches) > 0")
     emptied(spans)
 
     joined = docs.drop("removed").join(repeats, docs[id_col] == F.col("repeat_id"), "left")

@@ -80,7 +80,9 @@ def emptied(table: DataFrame) -> None:
     """Free the space of an intermediate table that this run wrote below ``scratch_path`` and no later step reads."""
     files = table.inputFiles()
     if files:
-        table.sparkSession.createDataFrame([], table.schema).write.mode("overwrite").parquet(os.path.dirname(files[0]))
+        # Made in the JVM: createDataFrame starts Python workers of their own, which stay for a while.
+        nothing = table.sparkSession.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema))
+        nothing.write.mode("overwrite").parquet(os.path.dirname(files[0]))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightlab.llm import (bpe, htmltext, jaccard, language, lattice, neighbours, outliers, packing, passages, quality)
 from flightlab.llm.components import connected_components
+from flightlab.llm.storage import stored
 from flightlab.session import ship_package
 
 BYTE_BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -188,6 +190,23 @@ def test_passage_within_sentences_is_cut(spark):
     assert [r["text"] for r in rows] == [texts[0], texts[1].replace(passage.upper() + " ", ""), " ".join(["again"] * 25), texts[3]]
 
 
+def test_passage_removal_computes_in_one_python_worker_per_task(spark, monkeypatch):
+    plans = []
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, label)
+
+    monkeypatch.setattr(passages, "stored", planned)
+    # Local rows that go through Python on the way to a table would start more workers.
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = stored(spark.range(2).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")), "docs")
+    monkeypatch.setattr(SparkContext, "parallelize", lambda *_: pytest.fail("rows went through Python"))
+    rows = passages.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [text, ""]
+    assert max(len(re.findall("ArrowEvalPython|MapInArrow", plan)) for plan in plans) == 1
+
+
 def test_neighbours_equal_brute_force(spark):
     ship_package(spark)
     rng = np.random.default_rng(4)
